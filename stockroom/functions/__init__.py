@@ -7,6 +7,7 @@ from stockroom.functions.dates import (
     mixed_date,
     month_end,
     month_start,
+    timestamp_lit,
     serial_date,
 )
 from stockroom.functions.numbers import (
@@ -40,4 +41,5 @@ __all__ = [
     "safe_ratio",
     "serial_date",
     "strip_quotes",
+    "timestamp_lit",
 ]

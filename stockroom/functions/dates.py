@@ -61,3 +61,8 @@ def month_start(d: Column | str) -> Column:
 
 def month_end(d: Column | str) -> Column:
     return F.last_day(_col(d))
+
+
+def timestamp_lit(value) -> Column:
+    """A timestamp literal read in the session time zone, like the stored timestamps."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp")

@@ -60,13 +60,18 @@ def read_raw(spark: SparkSession, folder: str, table: str, fmt: str = "parquet")
 
 
 def read_raw_stream(spark: SparkSession, path: str, table: str, fmt: str = "parquet",
-                    files_per_batch: int | None = None) -> DataFrame:
-    """Read a landing folder of raw extract files as a stream of all-text rows."""
+                    files_per_batch: int | None = None,
+                    stored_schema: T.StructType | None = None) -> DataFrame:
+    """Read a landing folder of raw extract files as a stream of all-text rows.
+
+    Columnar files are read with ``stored_schema`` (by default the schema of the
+    files already landed) and cast to text.
+    """
     reader = spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if fmt == "csv":
         return (reader.schema(raw_schema(table)).option("header", True)
                 .option("escape", '"').csv(path))
-    stored = spark.read.format(fmt).load(path).schema
+    stored = stored_schema or spark.read.format(fmt).load(path).schema
     return _as_text(reader.schema(stored).format(fmt).load(path), table)
