@@ -12,6 +12,7 @@ from stockroom.config import DEFAULTS, Settings
 from stockroom.jobs.common import Run, conform, store
 from stockroom.operators.relational import slice_fact
 from stockroom.plans import snapshot
+from stockroom.plans.grading import sku_brands
 from stockroom.session import run_dir
 from stockroom.sources.tables import overwrite_partitions, read_table
 
@@ -109,7 +110,7 @@ def negative_balance_days(spark: SparkSession, folder: str,
 def brand_daily_stock(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Daily stock units and value per brand across stores over the recent slice."""
     run = Run(spark, folder, settings)
-    rows = run.recent.join(run.bridge.select("sku_id", "brand_id"), "sku_id")
+    rows = run.recent.join(sku_brands(run.bridge), "sku_id")
     agg = rows.groupBy("stock_date", "brand_id").agg(
         F.count_distinct("store_id").alias("stores"), F.sum("stock_qty").alias("stock_qty"),
         F.sum("stock_value").alias("stock_value"))

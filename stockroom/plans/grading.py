@@ -25,6 +25,11 @@ STRATEGIES = {
 }
 
 
+def sku_brands(bridge: DataFrame) -> DataFrame:
+    """Distinct SKU-to-brand pairs of the bridge, so a SKU listed in two stores counts once."""
+    return bridge.select("sku_id", "brand_id").distinct()
+
+
 def brand_revenue(sales: DataFrame, bridge: DataFrame) -> DataFrame:
     """Total sales dollars per brand, the brand of each SKU taken from the bridge.
 
@@ -33,7 +38,7 @@ def brand_revenue(sales: DataFrame, bridge: DataFrame) -> DataFrame:
     """
     per_sku = (sales.where(F.col("sku_id").isNotNull()).groupBy("sku_id")
                .agg(F.sum("amount").alias("amount")))
-    return (per_sku.join(bridge.select("sku_id", "brand_id"), "sku_id")
+    return (per_sku.join(sku_brands(bridge), "sku_id")
             .groupBy("brand_id").agg(F.sum("amount").cast("decimal(22,2)").alias("total_sales")))
 
 
@@ -114,7 +119,7 @@ def xyz_classify(sales: DataFrame, bridge: DataFrame, settings: Settings = DEFAU
                  grain: str = "sku_month", exact_avg: bool = False) -> DataFrame:
     """XYZ class per brand on store-SKU-month units, or on brand-month totals."""
     if grain == "sku_month":
-        obs = (store_sku_month_units(sales).join(bridge.select("sku_id", "brand_id"), "sku_id")
+        obs = (store_sku_month_units(sales).join(sku_brands(bridge), "sku_id")
                .select("brand_id", "units"))
     elif grain == "brand_month":
         obs = (sales.where(F.col("brand_id").isNotNull() & F.col("sales_date").isNotNull())
