@@ -60,6 +60,11 @@ def balance_segments(skus: DataFrame, net: DataFrame, settings: Settings = DEFAU
     Movements before the SKU's earliest start date are already in its count and
     are ignored; earlier ones that count are folded into the first day.  Every
     SKU gets a segment starting on the first day, so the segments tile the year.
+
+    One window per SKU does the work: a RANGE frame gives rows of the same day
+    the same balance (the opening seed and folded movements may share the first
+    day), so no second aggregation is needed, and the duplicate rows' empty
+    segments are dropped.  Store, price and description ride on the seed row.
     """
     start, end = settings.period_start, settings.period_end
     counted = (net.join(skus.select("sku_id", "start_date"), "sku_id")
@@ -72,22 +77,20 @@ def balance_segments(skus: DataFrame, net: DataFrame, settings: Settings = DEFAU
                        F.lit(None).cast("string").alias("description")))
     seeds = skus.select("sku_id", F.lit(start).alias("move_date"),
                         F.col("opening_qty").alias("delta"), "store_id", "price", "description")
-    per_day = (counted.unionByName(seeds)
-               .groupBy("sku_id", "move_date")
-               .agg(F.sum("delta").alias("delta"), F.max("store_id").alias("store_id"),
-                    F.max("price").alias("price"), F.max("description").alias("description")))
+    rows = counted.unionByName(seeds)
     by_sku = Window.partitionBy("sku_id")
     ordered = by_sku.orderBy("move_date")
-    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return per_day.select(
+    to_date = ordered.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    segments = rows.select(
         "sku_id",
         F.max("store_id").over(by_sku).alias("store_id"),
         F.max("price").over(by_sku).alias("price"),
         F.max("description").over(by_sku).alias("description"),
         F.col("move_date").alias("seg_start"),
         F.coalesce(F.date_sub(F.lead("move_date").over(ordered), 1), F.lit(end)).alias("seg_end"),
-        F.sum("delta").over(running).cast("bigint").alias("balance"),
+        F.sum("delta").over(to_date).cast("bigint").alias("balance"),
     )
+    return segments.where(F.col("seg_end") >= F.col("seg_start"))
 
 
 def segments_from(opening: DataFrame, purchases: DataFrame, sales: DataFrame,
