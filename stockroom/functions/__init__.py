@@ -1,6 +1,8 @@
 """Column expressions built from Spark built-ins; none of them runs Python per row."""
 
 from stockroom.functions.dates import (
+    add_days,
+    date_part,
     date_form,
     days_between,
     iso_date,
@@ -12,6 +14,8 @@ from stockroom.functions.dates import (
 )
 from stockroom.functions.numbers import (
     band,
+    cast_or_null,
+    cast_strict,
     clamp_at_zero,
     grade_code,
     int_avg,
@@ -23,6 +27,10 @@ from stockroom.functions.numbers import (
 from stockroom.functions.text import clean_text, parse_sku, strip_quotes
 
 __all__ = [
+    "add_days",
+    "cast_or_null",
+    "cast_strict",
+    "date_part",
     "band",
     "clamp_at_zero",
     "clean_text",

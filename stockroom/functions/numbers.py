@@ -65,3 +65,22 @@ def band(c: Column | str, bounds: Sequence[tuple[object, str]], default: str) ->
 def grade_code(abc: Column | str, xyz: Column | str) -> Column:
     """Nine-cell grade such as ``AX``; null when either class is null."""
     return F.concat(_col(abc), _col(xyz))
+
+
+def cast_or_null(c: Column | str, type_name: str) -> Column:
+    """Cast cleaned text to ``type_name``; text that is not one gives null."""
+    if type_name in ("int", "bigint", "smallint"):
+        return parse_int(c, type_name)
+    if type_name.startswith("decimal"):
+        precision, scale = (int(x) for x in type_name[8:-1].split(","))
+        return parse_decimal(c, precision, scale)
+    return strip_quotes(c).try_cast(type_name)
+
+
+def cast_strict(c: Column | str, type_name: str) -> Column:
+    """Like :func:`cast_or_null`, but text that does not parse fails the query."""
+    text = strip_quotes(c)
+    value = cast_or_null(c, type_name)
+    return F.when(text.isNotNull() & value.isNull(),
+                  F.raise_error(F.concat(F.lit(f"not a {type_name}: "), text))
+                  ).otherwise(value).cast(type_name)

@@ -139,7 +139,8 @@ def dead_stock(spark: SparkSession, folder: str, settings: Settings = DEFAULTS)
     """Opening SKUs with no sale in the year that still hold stock at year end."""
     run = Run(spark, folder, settings)
     start, end = settings.period_start, settings.period_end
-    sold = run.x.sales.where(F.col("sales_date").between(F.lit(start), F.lit(end))).select("sku_id")
+    sold = (run.x.sales.where(F.col("sales_date").between(F.lit(start), F.lit(end)))
+            .select("sku_id").distinct())
     year_end = snapshot.stock_on(run.segments, end).where(F.col("stock_qty") > 0)
     brand = (run.x.opening.where(F.col("sku_id").isNotNull()).groupBy("sku_id")
              .agg(F.max("brand_id").alias("brand_id")))

@@ -162,3 +162,14 @@ def clean_table(raw: DataFrame, table: str) -> DataFrame:
 
 def quarantine_table(raw: DataFrame, table: str) -> DataFrame:
     return quarantine(raw, SPECS[table])
+
+
+def normalize_headers(df: DataFrame) -> DataFrame:
+    """Strip double quotes from column names so every column is addressable."""
+    return df.toDF(*[c.replace('"', "") for c in df.columns])
+
+
+def repair_keys(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Remove leftover double quotes from stored key columns (only rows that hold one change)."""
+    return df.withColumns({
+        c: F.when(F.col(c).contains('"'), strip_quotes(c)).otherwise(F.col(c)) for c in cols})

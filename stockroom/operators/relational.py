@@ -132,3 +132,32 @@ def slice_fact(fact: DataFrame, bridge: DataFrame, *, stores: Sequence[int] | No
         skus = bridge.join(brand_filter.select("brand_id").distinct(), "brand_id", "left_semi")
         out = out.join(skus.select("sku_id").distinct(), "sku_id", "left_semi")
     return out
+
+
+def densify(entities: DataFrame, start: dt.date, end: dt.date, name: str = "date") -> DataFrame:
+    """Every entity row repeated for each day from ``start`` to ``end``.
+
+    Each row generates its own days, so the grid is built where the entities
+    already are, without a cross join or a broadcast.
+    """
+    return entities.withColumn(name, F.explode(F.sequence(F.lit(start), F.lit(end))))
+
+
+def cumulative_as_of(seeds: DataFrame, moves: DataFrame, keys: Sequence[str], date: str,
+                     qty: str, end: dt.date) -> DataFrame:
+    """Carry-forward running totals: per key, the total of ``qty`` dated up to each day.
+
+    ``seeds`` holds one starting row per key (key columns, ``date``, ``qty``);
+    ``moves`` holds dated quantities.  The result has one row per key and change
+    day, with ``valid_from``/``valid_to`` bounds and the running ``total``;
+    expand with :func:`expand_days` where daily rows are needed.
+    """
+    net = moves.groupBy(*keys, date).agg(F.sum(qty).alias(qty))
+    rows = net.unionByName(seeds.select(*keys, date, qty))
+    ordered = Window.partitionBy(*keys).orderBy(date)
+    to_date = ordered.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    out = rows.select(
+        *keys, F.col(date).alias("valid_from"),
+        F.coalesce(F.date_sub(F.lead(date).over(ordered), 1), F.lit(end)).alias("valid_to"),
+        F.sum(qty).over(to_date).alias("total"))
+    return out.where(F.col("valid_to") >= F.col("valid_from"))

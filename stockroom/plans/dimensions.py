@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockroom.operators.relational import one_per_key, priority_union, union_distinct
+from stockroom.operators.relational import date_spine, one_per_key, priority_union, union_distinct
 
 SKU_SOURCES = ("opening", "sales", "purchases")
 
@@ -87,3 +87,11 @@ def dim_product(opening: DataFrame, sales: DataFrame, purchases: DataFrame) -> D
     """One row per opening or sold brand with description, size, list price and vendor."""
     return dim_product_sourced(opening, sales, purchases).select(
         "brand_id", "description", "size", "list_price", "vendor_id")
+
+
+def dim_date(spark, start, end) -> DataFrame:
+    """Calendar dimension: one row per day with year, quarter, month, day and month-end flag."""
+    days = date_spine(spark, start, end)
+    return days.select("date", F.year("date").alias("year"), F.quarter("date").alias("quarter"),
+                       F.month("date").alias("month"), F.dayofmonth("date").alias("day"),
+                       (F.col("date") == F.last_day("date")).alias("is_month_end"))

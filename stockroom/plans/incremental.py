@@ -52,6 +52,6 @@ def late_movement_restatement(opening: DataFrame, sales: DataFrame, purchases: D
             .unionByName(purchases.select("sku_id", F.col("receiving_date").alias("d"), "loaded_at"))
             .where((F.col("loaded_at") > timestamp_lit(cutoff)) & F.col("d").between(F.lit(start), F.lit(end))))
     opening_keys = opening.where(F.col("sku_id").isNotNull()).select("sku_id").distinct()
-    return (late.join(opening_keys, "sku_id", "left_semi").groupBy("sku_id")
-            .agg(F.trunc(F.min("d"), "month").alias("rebuild_from"),
-                 F.count("*").alias("late_lines")))
+    per_sku = late.groupBy("sku_id").agg(F.trunc(F.min("d"), "month").alias("rebuild_from"),
+                                         F.count("*").alias("late_lines"))
+    return per_sku.join(opening_keys, "sku_id", "left_semi")

@@ -79,10 +79,13 @@ def lead_time_profile(purchases: DataFrame, settings: Settings = DEFAULTS) -> Da
         F.count_if(F.col("lead").isNull()).alias("unusable_lines"),
         F.count_if(F.col("lead") < 0).alias("negative_lead_lines"))
     anomalous = anomalous_lead_brands(purchases, settings).select("brand_id")
-    normal = (lines.where(F.col("lead").isNotNull())
-              .join(anomalous, "brand_id", "left_anti"))
-    per_value = normal.groupBy("lead").agg(F.count("*").alias("n"))
-    mean = normal.select(F.avg("lead")).scalar()
+    # Lines are counted per brand and lead value first, so a brand holding most
+    # lines reaches the anti join as a few rows.
+    per_brand_value = (lines.where(F.col("lead").isNotNull())
+                       .groupBy("brand_id", "lead").agg(F.count("*").alias("n")))
+    normal = per_brand_value.join(anomalous, "brand_id", "left_anti")
+    per_value = normal.groupBy("lead").agg(F.sum("n").alias("n"))
+    mean = per_value.select(F.sum(F.col("lead") * F.col("n")) / F.sum("n")).scalar()
     p10 = discrete_percentile(per_value, "lead", "n", 0.1).scalar()
     p90 = discrete_percentile(per_value, "lead", "n", 0.9).scalar()
     return counts.select(

@@ -36,8 +36,8 @@ def recent_demand(sales: DataFrame, skus: DataFrame, as_of: dt.date,
     days = settings.demand_days
     first = as_of - dt.timedelta(days=days - 1)
     daily = (sales.where(F.col("sales_date").between(F.lit(first), F.lit(as_of)))
-             .join(skus.select("sku_id"), "sku_id", "left_semi")
-             .groupBy("sku_id", "sales_date").agg(F.sum("quantity").cast("bigint").alias("units")))
+             .groupBy("sku_id", "sales_date").agg(F.sum("quantity").cast("bigint").alias("units"))
+             .join(skus.select("sku_id"), "sku_id", "left_semi"))
     per_sku = daily.groupBy("sku_id").agg(F.sum("units").alias("units"),
                                           F.sum(F.col("units") * F.col("units")).alias("sum_sq"))
     var = ((F.lit(days) * F.col("sum_sq") - F.col("units") * F.col("units")).cast("double")
@@ -45,6 +45,44 @@ def recent_demand(sales: DataFrame, skus: DataFrame, as_of: dt.date,
     return per_sku.select("sku_id", "units", F.sqrt(F.greatest(var, F.lit(0.0))).alias("sigma"))
 
 
+def days_of_cover(pos: DataFrame) -> DataFrame:
+    """Stock over mean daily sales; null without demand."""
+    cover = F.when(F.col("avg_daily_sales") > 0, safe_ratio("stock_qty", "avg_daily_sales"))
+    return pos.withColumn("days_of_cover", cover)
+
+
+def safety_stock(pos: DataFrame, z: float = DEFAULTS.service_z) -> DataFrame:
+    """ceil(z * sigma * sqrt(lead days)): more buffer for erratic demand and long leads."""
+    return pos.withColumn("safety_stock",
+                          F.ceil(F.lit(z) * F.col("sigma") * F.sqrt("lead_days")).cast("bigint"))
+
+
+def reorder_point(pos: DataFrame, days: int = DEFAULTS.demand_days) -> DataFrame:
+    """Demand over the lead time, ceil(units * L / days) computed exactly, plus safety stock."""
+    cycle = F.ceil((F.col("units") * F.col("lead_days")).cast("double") / F.lit(days)).cast("bigint")
+    return pos.withColumn("reorder_point", cycle + F.col("safety_stock"))
+
+
+def suggested_order(pos: DataFrame) -> DataFrame:
+    """Units to order up to the reorder point, and their amount at list price."""
+    qty = F.greatest(F.lit(0), F.col("reorder_point") - F.col("stock_qty")).cast("bigint")
+    return pos.withColumns({
+        "suggested_qty": qty,
+        "suggested_amount": (qty * F.col("list_price")).cast("decimal(20,2)")})
+
+
+def stock_status(pos: DataFrame, healthy_days: int = DEFAULTS.healthy_days,
+                 slow_days: int = DEFAULTS.slow_days) -> DataFrame:
+    """The first matching state: stockout_risk, slow_moving, excess, else healthy."""
+    status = (F.when((F.col("stock_qty") == 0) | (F.col("stock_qty") < F.col("reorder_point")),
+                     F.lit("stockout_risk"))
+              .when((F.col("avg_daily_sales") <= 0) | (F.col("days_of_cover") > slow_days),
+                    F.lit("slow_moving"))
+              .when(F.col("days_of_cover") > healthy_days, F.lit("excess"))
+              .otherwise(F.lit("healthy")))
+    return pos.withColumn("status", status)
+
+
 def inventory_position(segments: DataFrame, sales: DataFrame, bridge_brand: DataFrame,
                        lead_time: DataFrame, products: DataFrame, as_of: dt.date,
                        settings: Settings = DEFAULTS) -> DataFrame:
@@ -57,34 +95,21 @@ def inventory_position(segments: DataFrame, sales: DataFrame, bridge_brand: Data
             .join(lead_time.select("brand_id", "avg_lead_days"), "brand_id", "left")
             .join(products.select("brand_id", "list_price"), "brand_id", "left"))
     units = F.coalesce(F.col("units"), F.lit(0))
-    sigma = F.coalesce(F.col("sigma"), F.lit(0.0))
     lead = F.greatest(F.lit(0), F.coalesce(F.col("avg_lead_days"),
                                            F.lit(settings.default_lead_days))).cast("int")
-    avg = (units / F.lit(days)).cast("double")
-    staged = base.select(
+    pos = base.select(
         "store_id", "sku_id", "brand_id", "stock_qty", "stock_value", "list_price",
-        units.alias("units"), avg.alias("avg_daily_sales"), sigma.alias("sigma"),
-        lead.alias("lead_days"))
-    cover = F.when(F.col("avg_daily_sales") > 0,
-                   safe_ratio("stock_qty", "avg_daily_sales"))
-    safety = F.ceil(F.lit(settings.service_z) * F.col("sigma") * F.sqrt("lead_days")).cast("bigint")
-    cycle = F.ceil((F.col("units") * F.col("lead_days")).cast("double") / F.lit(days)).cast("bigint")
-    measured = staged.select(
-        "*", cover.alias("days_of_cover"), safety.alias("safety_stock"),
-        (cycle + safety).alias("reorder_point"))
-    qty = F.greatest(F.lit(0), F.col("reorder_point") - F.col("stock_qty")).cast("bigint")
-    status = (F.when((F.col("stock_qty") == 0) | (F.col("stock_qty") < F.col("reorder_point")),
-                     F.lit("stockout_risk"))
-              .when((F.col("avg_daily_sales") <= 0) | (F.col("days_of_cover") > settings.slow_days),
-                    F.lit("slow_moving"))
-              .when(F.col("days_of_cover") > settings.healthy_days, F.lit("excess"))
-              .otherwise(F.lit("healthy")))
-    return measured.select(
+        units.alias("units"), (units / F.lit(days)).cast("double").alias("avg_daily_sales"),
+        F.coalesce(F.col("sigma"), F.lit(0.0)).alias("sigma"), lead.alias("lead_days"))
+    pos = days_of_cover(pos)
+    pos = safety_stock(pos, settings.service_z)
+    pos = reorder_point(pos, days)
+    pos = suggested_order(pos)
+    pos = stock_status(pos, settings.healthy_days, settings.slow_days)
+    return pos.select(
         "store_id", "sku_id", "brand_id", "stock_qty", "stock_value", "avg_daily_sales", "sigma",
-        "lead_days", "days_of_cover", "safety_stock", "reorder_point",
-        qty.alias("suggested_qty"),
-        (qty * F.col("list_price")).cast("decimal(20,2)").alias("suggested_amount"),
-        status.alias("status"))
+        "lead_days", "days_of_cover", "safety_stock", "reorder_point", "suggested_qty",
+        "suggested_amount", "status")
 
 
 def avg_daily_sales(sales: DataFrame, skus: DataFrame, start: dt.date, end: dt.date,
@@ -97,8 +122,8 @@ def avg_daily_sales(sales: DataFrame, skus: DataFrame, start: dt.date, end: dt.d
     days = settings.demand_days
     first = start - dt.timedelta(days=days - 1)
     daily = (sales.where(F.col("sales_date").between(F.lit(first), F.lit(end)))
-             .join(skus.select("sku_id"), "sku_id", "left_semi")
-             .groupBy("sku_id", "sales_date").agg(F.sum("quantity").cast("bigint").alias("units")))
+             .groupBy("sku_id", "sales_date").agg(F.sum("quantity").cast("bigint").alias("units"))
+             .join(skus.select("sku_id"), "sku_id", "left_semi"))
     offsets = F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("_k")
     spread = (daily.select("sku_id", "units", "sales_date", offsets)
               .select("sku_id", "units", F.date_add("sales_date", F.col("_k")).alias("stock_date"))

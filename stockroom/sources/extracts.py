@@ -75,3 +75,18 @@ def read_raw_stream(spark: SparkSession, path: str, table: str, fmt: str = "parq
                 .option("escape", '"').csv(path))
     stored = stored_schema or spark.read.format(fmt).load(path).schema
     return _as_text(reader.schema(stored).format(fmt).load(path), table)
+
+
+def read_opening(spark: SparkSession, folder: str, fmt: str = "parquet") -> DataFrame:
+    """The opening-stock extract as text."""
+    return read_raw(spark, folder, "opening_stock", fmt)
+
+
+def read_purchases(spark: SparkSession, folder: str, fmt: str = "parquet") -> DataFrame:
+    """The purchase-line extract as text."""
+    return read_raw(spark, folder, "purchase_lines", fmt)
+
+
+def read_sales(spark: SparkSession, folder: str, fmt: str = "parquet") -> DataFrame:
+    """The sales-line extract as text."""
+    return read_raw(spark, folder, "sales_log", fmt)
