@@ -11,8 +11,12 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_quotes(c: Column | str) -> Column:
-    """Remove every double-quote character, inner ones too.  Nothing is trimmed."""
-    return F.replace(_col(c), F.lit('"'), F.lit(""))
+    """Remove every double-quote character, inner ones too.  Nothing is trimmed.
+
+    Most values hold no quote; testing first skips building a new string for them.
+    """
+    text = _col(c)
+    return F.when(text.contains('"'), F.replace(text, F.lit('"'), F.lit(""))).otherwise(text)
 
 
 clean_text = strip_quotes

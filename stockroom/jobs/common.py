@@ -43,10 +43,12 @@ class Run:
     """Lazily built tables of one run, shared between the jobs that need them."""
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS,
-                 fmt: str = "parquet"):
+                 fmt: str = "parquet", stage: bool = False):
+        """``stage`` writes each cleaned extract once to the shared folder; jobs that
+        read an extract more than once set it."""
         self.spark = spark
         self.settings = settings
-        self.x = Extracts(spark, folder, fmt)
+        self.x = Extracts(spark, folder, fmt, run_dir(spark, "extracts") if stage else None)
 
     @cached_property
     def skus(self) -> DataFrame:

@@ -71,14 +71,14 @@ def parse_sku_key(spark: SparkSession, folder: str) -> DataFrame:
 
 def abc_classify(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Brands ranked by revenue and classed A, B or C by cumulative share."""
-    run = Run(spark, folder, settings)
+    run = Run(spark, folder, settings, stage=True)
     return conform(run.abc, "brand_id string, total_sales decimal(22,2), "
                             "cumulative_share double, abc string")
 
 
 def xyz_classify(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Brands classed X, Y or Z by the variability of store-SKU monthly units."""
-    run = Run(spark, folder, settings)
+    run = Run(spark, folder, settings, stage=True)
     return conform(run.xyz, XYZ)
 
 
@@ -91,13 +91,13 @@ def xyz_classify_brand_month(spark: SparkSession, folder: str,
 
 def dim_brand_grade(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """ABC and XYZ classes per sold brand and their nine-cell grade."""
-    run = Run(spark, folder, settings)
+    run = Run(spark, folder, settings, stage=True)
     return store(conform(run.grades, GRADE), "dim_brand_grade")
 
 
 def dim_lead_time(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Per-brand lead-time statistics, anomalies dropped, graded brands defaulted."""
-    run = Run(spark, folder, settings)
+    run = Run(spark, folder, settings, stage=True)
     return store(conform(run.lead_time, LEAD), "dim_lead_time")
 
 

@@ -33,13 +33,13 @@ EXPORT = ("store_id int, sku_id string, brand_id string, description string, gra
 def inventory_position(spark: SparkSession, folder: str, as_of: dt.date = YEAR_END,
                        settings: Settings = DEFAULTS) -> DataFrame:
     """Stock, demand, cover, safety stock, reorder point, order and status per SKU."""
-    return conform(Run(spark, folder, settings).position(as_of), POSITION)
+    return conform(Run(spark, folder, settings, stage=True).position(as_of), POSITION)
 
 
 def stock_on_hand(spark: SparkSession, folder: str, as_of: dt.date = MID_DECEMBER,
                   settings: Settings = DEFAULTS) -> DataFrame:
     """Stock per SKU on a day with product, grade, lead time and vendor attached."""
-    run = Run(spark, folder, settings)
+    run = Run(spark, folder, settings, stage=True)
     from stockroom.plans.snapshot import stock_on
     out = (stock_on(run.segments, as_of).join(run.bridge_brand, "sku_id", "left")
            .join(run.products, "brand_id", "left")
@@ -64,7 +64,7 @@ def avg_daily_sales(spark: SparkSession, folder: str, settings: Settings = DEFAU
 def company_kpis(spark: SparkSession, folder: str, as_of: dt.date = YEAR_END,
                  settings: Settings = DEFAULTS) -> DataFrame:
     """Headline figures of a day: stock value, brands to reorder, slow and at-risk SKUs."""
-    run = Run(spark, folder, settings)
+    run = Run(spark, folder, settings, stage=True)
     return conform(reports.company_kpis(run.position(as_of), as_of),
                    "as_of date, total_value decimal(28,2), brands_to_reorder bigint, "
                    "slow_moving_skus bigint, stockout_risk_skus bigint, sku_count bigint")
@@ -73,7 +73,7 @@ def company_kpis(spark: SparkSession, folder: str, as_of: dt.date = YEAR_END,
 def store_overview(spark: SparkSession, folder: str, as_of: dt.date = YEAR_END,
                    settings: Settings = DEFAULTS) -> DataFrame:
     """Stores compared on a day: city, SKUs, value, brands to reorder, slow SKUs."""
-    run = Run(spark, folder, settings)
+    run = Run(spark, folder, settings, stage=True)
     return conform(reports.store_overview(run.position(as_of), run.stores),
                    "store_id int, city string, sku_count bigint, total_value decimal(28,2), "
                    "brands_to_reorder bigint, slow_moving_skus bigint")
@@ -87,14 +87,14 @@ def _replenishment(run: Run, as_of: dt.date, store_id: int | None = None) -> Dat
 def replenishment_list(spark: SparkSession, folder: str, as_of: dt.date = YEAR_END,
                        store_id: int | None = None, settings: Settings = DEFAULTS) -> DataFrame:
     """What to reorder on a day, with grade, measures, quantity, amount and vendor."""
-    run = Run(spark, folder, settings)
+    run = Run(spark, folder, settings, stage=True)
     return conform(_replenishment(run, as_of, store_id), REPLENISHMENT)
 
 
 def replenishment_mix(spark: SparkSession, folder: str, as_of: dt.date = YEAR_END,
                       settings: Settings = DEFAULTS) -> DataFrame:
     """Share of brands to reorder per ABC class."""
-    run = Run(spark, folder, settings)
+    run = Run(spark, folder, settings, stage=True)
     return conform(reports.replenishment_mix(_replenishment(run, as_of), run.grades),
                    "abc string, brands bigint, share double")
 
@@ -102,7 +102,7 @@ def replenishment_mix(spark: SparkSession, folder: str, as_of: dt.date = YEAR_EN
 def top_vendors(spark: SparkSession, folder: str, as_of: dt.date = YEAR_END, k: int = 10,
                 settings: Settings = DEFAULTS) -> DataFrame:
     """Vendors with the largest pending suggested order amount."""
-    run = Run(spark, folder, settings)
+    run = Run(spark, folder, settings, stage=True)
     return conform(reports.top_vendors(_replenishment(run, as_of), run.vendor_names, k),
                    "rank int, vendor_id int, vendor_name string, order_amount decimal(28,2), "
                    "brands bigint")
@@ -112,7 +112,7 @@ def export_replenishment_report(spark: SparkSession, folder: str, as_of: dt.date
                                 path: str | None = None,
                                 settings: Settings = DEFAULTS) -> DataFrame:
     """Write the replenishment list as CSV, one folder per store, and read it back."""
-    run = Run(spark, folder, settings)
+    run = Run(spark, folder, settings, stage=True)
     rows = conform(_replenishment(run, as_of), EXPORT)
     path = path or run_dir(spark, "replenishment_export")
     export_by_store(rows, path)
@@ -123,7 +123,7 @@ def export_replenishment_report(spark: SparkSession, folder: str, as_of: dt.date
 def cover_vs_value(spark: SparkSession, folder: str, as_of: dt.date = YEAR_END,
                    settings: Settings = DEFAULTS) -> DataFrame:
     """Stock value against days of cover per brand and status."""
-    run = Run(spark, folder, settings)
+    run = Run(spark, folder, settings, stage=True)
     return conform(reports.cover_vs_value(run.position(as_of)),
                    "brand_id string, status string, total_value decimal(28,2), "
                    "total_stock bigint, total_demand double, days_of_cover double")
@@ -132,7 +132,7 @@ def cover_vs_value(spark: SparkSession, folder: str, as_of: dt.date = YEAR_END,
 def overstock_actions(spark: SparkSession, folder: str, as_of: dt.date = YEAR_END,
                       settings: Settings = DEFAULTS) -> DataFrame:
     """Excess and slow-moving stock at a month end with the suggested action."""
-    run = Run(spark, folder, settings)
+    run = Run(spark, folder, settings, stage=True)
     return conform(reports.overstock_actions(run.position(as_of), run.grades),
                    "store_id int, sku_id string, brand_id string, grade string, abc_used string, "
                    "status string, stock_qty bigint, days_of_cover double, action string")
@@ -140,7 +140,7 @@ def overstock_actions(spark: SparkSession, folder: str, as_of: dt.date = YEAR_EN
 
 def grade_matrix(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The nine ABC-XYZ cells with brands, revenue, share and strategy."""
-    run = Run(spark, folder, settings)
+    run = Run(spark, folder, settings, stage=True)
     return conform(reports.grade_matrix(run.grades),
                    "abc string, xyz string, brands bigint, revenue decimal(28,2), "
                    "revenue_share double, strategy string")
@@ -148,7 +148,7 @@ def grade_matrix(spark: SparkSession, folder: str, settings: Settings = DEFAULTS
 
 def class_summary(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Brands and revenue share per ABC class, brands and mean CV per XYZ class."""
-    run = Run(spark, folder, settings)
+    run = Run(spark, folder, settings, stage=True)
     return conform(reports.class_summary(run.grades),
                    "axis string, class_name string, brands bigint, revenue_share double, "
                    "mean_cv double")
@@ -162,7 +162,7 @@ def _monthly_rows(run: Run) -> DataFrame:
 def month_end_value_by_class(spark: SparkSession, folder: str,
                              settings: Settings = DEFAULTS) -> DataFrame:
     """Month-end stock value per month and ABC class."""
-    run = Run(spark, folder, settings)
+    run = Run(spark, folder, settings, stage=True)
     return conform(reports.month_end_value_by_class(_monthly_rows(run)),
                    "year int, month int, abc string, month_end_value decimal(28,2), skus bigint")
 
@@ -170,13 +170,13 @@ def month_end_value_by_class(spark: SparkSession, folder: str,
 def stock_vs_sales_trend(spark: SparkSession, folder: str,
                          settings: Settings = DEFAULTS) -> DataFrame:
     """Month-end stock value against monthly revenue."""
-    run = Run(spark, folder, settings)
+    run = Run(spark, folder, settings, stage=True)
     return conform(reports.stock_vs_sales_trend(_monthly_rows(run)),
                    "year int, month int, revenue decimal(28,2), month_end_value decimal(28,2)")
 
 
 def turnover_matrix(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Turnover by month and ABC class as a ratio of sums."""
-    run = Run(spark, folder, settings)
+    run = Run(spark, folder, settings, stage=True)
     return conform(reports.turnover_matrix(_monthly_rows(run)),
                    "year int, month int, turnover_a double, turnover_b double, turnover_c double")

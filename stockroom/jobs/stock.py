@@ -71,14 +71,14 @@ def recent_inventory(spark: SparkSession, folder: str, settings: Settings = DEFA
 
 def monthly_summary(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Per store, SKU and month: sales, start, end and mean stock, turnover."""
-    run = Run(spark, folder, settings)
+    run = Run(spark, folder, settings, stage=True)
     return store(conform(run.monthly_summary(), MONTHLY), "monthly_summary")
 
 
 def monthly_summary_exact_avg(spark: SparkSession, folder: str,
                               settings: Settings = DEFAULTS) -> DataFrame:
     """The monthly summary with the true (not truncated) mean stock."""
-    run = Run(spark, folder, settings)
+    run = Run(spark, folder, settings, stage=True)
     return conform(run.monthly_summary(exact_avg=True), MONTHLY.replace("avg_stock bigint",
                                                                         "avg_stock double"))
 
@@ -109,7 +109,7 @@ def negative_balance_days(spark: SparkSession, folder: str,
 
 def brand_daily_stock(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Daily stock units and value per brand across stores over the recent slice."""
-    run = Run(spark, folder, settings)
+    run = Run(spark, folder, settings, stage=True)
     rows = run.recent.join(sku_brands(run.bridge), "sku_id")
     agg = rows.groupBy("stock_date", "brand_id").agg(
         F.count_distinct("store_id").alias("stores"), F.sum("stock_qty").alias("stock_qty"),
@@ -125,7 +125,7 @@ def store_date_slice(spark: SparkSession, folder: str, stores: Iterable[int] | N
 
     Without ``stores`` the smallest store id of the opening stock is used.
     """
-    run = Run(spark, folder, settings)
+    run = Run(spark, folder, settings, stage=True)
     fact = run.recent
     if stores is None:
         fact = fact.where(F.col("store_id") == run.skus.select(F.min("store_id")).scalar())
@@ -137,7 +137,7 @@ def store_date_slice(spark: SparkSession, folder: str, stores: Iterable[int] | N
 
 def dead_stock(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Opening SKUs with no sale in the year that still hold stock at year end."""
-    run = Run(spark, folder, settings)
+    run = Run(spark, folder, settings, stage=True)
     start, end = settings.period_start, settings.period_end
     sold = (run.x.sales.where(F.col("sales_date").between(F.lit(start), F.lit(end)))
             .select("sku_id").distinct())

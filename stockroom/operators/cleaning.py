@@ -138,13 +138,20 @@ SPECS = {
 }
 
 def clean(raw: DataFrame, spec: tuple[Field, ...]) -> DataFrame:
-    """Typed, cleaned rows of a raw extract; rows that fail to parse are left out."""
-    typed = [_typed(f).alias(f.name) for f in spec]
+    """Typed, cleaned rows of a raw extract; rows that fail to parse are left out.
+
+    Each value is parsed once.  A filter on the parsed values would be pushed
+    below the projection and re-parse every field, so the rows are kept by
+    exploding a zero-or-one element array instead; unused columns still prune.
+    """
+    nulls = {f.name: f"_raw_null_{f.name}" for f in spec if f.required}
+    typed = raw.select(*[_typed(f).alias(f.name) for f in spec],
+                       *[F.col(f.source).isNull().alias(nulls[f.name]) for f in spec if f.required])
     ok = F.lit(True)
-    for f in spec:
-        if f.required:
-            ok = ok & (F.col(f.source).isNull() | _typed(f).isNotNull())
-    return raw.where(ok).select(*typed)
+    for name, null_flag in nulls.items():
+        ok = ok & (F.col(null_flag) | F.col(name).isNotNull())
+    keep = F.explode(F.when(ok, F.array(F.lit(True))).otherwise(F.array().cast("array<boolean>")))
+    return typed.select(*[f.name for f in spec], keep.alias("_keep")).drop("_keep")
 
 
 def quarantine(raw: DataFrame, spec: tuple[Field, ...]) -> DataFrame:
