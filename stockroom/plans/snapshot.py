@@ -214,3 +214,27 @@ def stock_on(segments: DataFrame, day: dt.date) -> DataFrame:
     return (segments.where((F.col("seg_start") <= F.lit(day)) & (F.col("seg_end") >= F.lit(day)))
             .select("sku_id", "store_id", stock.alias("stock_qty"),
                     (stock * F.col("price")).cast("decimal(18,2)").alias("stock_value")))
+
+
+def month_keys(start: dt.date, end: dt.date) -> list[str]:
+    """The ``year_month`` partition values covering ``[start, end]``."""
+    keys, d = [], dt.date(start.year, start.month, 1)
+    while d <= end:
+        keys.append(f"{d:%Y-%m}")
+        d = dt.date(d.year + (d.month == 12), d.month % 12 + 1, 1)
+    return keys
+
+
+def read_slice(stored: DataFrame, start: dt.date, end: dt.date,
+               stores: Iterable[int] | None = None) -> DataFrame:
+    """Rows of a stored snapshot within ``[start, end]``, optionally for some stores.
+
+    The month predicate prunes partitions (only the folders of those months are
+    listed and read); the date and store predicates reach the Parquet reader,
+    where the date-store-SKU file layout lets min/max statistics skip row groups.
+    """
+    out = (stored.where(F.col("year_month").isin(month_keys(start, end)))
+           .where(F.col("stock_date").between(F.lit(start), F.lit(end))))
+    if stores is not None:
+        out = out.where(F.col("store_id").isin(list(stores)))
+    return out.drop("year_month")

@@ -74,3 +74,18 @@ def test_stream_resumes_without_double_counting(spark, data_dir):
         F.sum("quantity").cast("bigint").alias("sales_qty"), F.count("*").alias("lines"))
     cmp = got.select("store_id", "sku_id", "year", "month", "sales_qty", "lines")
     assert cmp.exceptAll(expected).count() == 0 and expected.exceptAll(cmp).count() == 0
+
+
+def test_stored_snapshot_slice_prunes_months_and_pushes_filters(spark, data_dir):
+    from stockroom.plans import snapshot
+    path = tempfile.mkdtemp(prefix="snapshot-") + "/t"
+    full = stock.daily_snapshot(spark, f"{data_dir}/sf0.001")
+    stock.write_snapshot(full, path)
+    start, end = dt.date(2016, 11, 24), dt.date(2016, 12, 31)
+    sliced = snapshot.read_slice(spark.read.parquet(path), start, end, stores=[1])
+    plan = sliced._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [year_month" in plan and "2016-11" in plan
+    assert "PushedFilters: [IsNotNull(stock_date), IsNotNull(store_id)" in plan
+    expected = full.where(F.col("stock_date").between(F.lit(start), F.lit(end))
+                          & (F.col("store_id") == 1))
+    assert sliced.exceptAll(expected).count() == 0 and expected.exceptAll(sliced).count() == 0
