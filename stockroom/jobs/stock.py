@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stockroom.config import DEFAULTS, Settings
 from stockroom.jobs.common import Run, conform, store
 from stockroom.operators.relational import slice_fact
-from stockroom.plans import snapshot
+from stockroom.plans import reports, snapshot
 from stockroom.plans.grading import sku_brands
 from stockroom.session import run_dir
 from stockroom.sources.tables import overwrite_partitions, read_table
@@ -153,17 +153,38 @@ def dead_stock(spark: SparkSession, folder: str, settings: Settings = DEFAULTS)
                         "stock_value decimal(18,2), received bigint")
 
 
-def year_end_reconciliation(spark: SparkSession, folder: str,
-                            settings: Settings = DEFAULTS) -> DataFrame:
-    """Book stock of the last day against the physical closing count per SKU."""
-    run = Run(spark, folder, settings)
+def reconcile_year_end(run: Run) -> DataFrame:
+    settings = run.settings
     book = snapshot.stock_on(run.segments, settings.period_end).select(
         "sku_id", F.col("store_id").alias("book_store"), F.col("stock_qty").alias("book_qty"))
     counted = (run.x.closing.where(F.col("sku_id").isNotNull()).groupBy("sku_id")
                .agg(F.sum("on_hand").alias("counted_qty"),
                     F.min("store_id").alias("count_store")))
-    out = book.join(counted, "sku_id", "full").select(
+    return book.join(counted, "sku_id", "full").select(
         "sku_id", F.coalesce("book_store", "count_store").alias("store_id"), "book_qty",
         "counted_qty", (F.col("counted_qty") - F.col("book_qty")).alias("difference"))
-    return conform(out, "sku_id string, store_id int, book_qty bigint, counted_qty bigint, "
-                        "difference bigint")
+
+
+def year_end_reconciliation(spark: SparkSession, folder: str,
+                            settings: Settings = DEFAULTS) -> DataFrame:
+    """Book stock of the last day against the physical closing count per SKU."""
+    return conform(reconcile_year_end(Run(spark, folder, settings)),
+                   "sku_id string, store_id int, book_qty bigint, counted_qty bigint, "
+                   "difference bigint")
+
+
+def count_variance_by_brand(spark: SparkSession, folder: str,
+                            settings: Settings = DEFAULTS) -> DataFrame:
+    """Year-end count minus book stock per brand, in units and valued at list price."""
+    run = Run(spark, folder, settings, stage=True)
+    out = reports.count_variance_by_brand(reconcile_year_end(run), run.bridge_brand, run.products)
+    return conform(out, "brand_id string, skus bigint, book_qty bigint, counted_qty bigint, "
+                        "difference bigint, short_skus bigint, difference_value decimal(28,2)")
+
+
+def store_turnover(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Turnover per store and month as units sold over summed mean stock."""
+    run = Run(spark, folder, settings, stage=True)
+    return conform(reports.store_turnover(run.monthly_summary()),
+                   "store_id int, year int, month int, sales_qty bigint, "
+                   "sales_amount decimal(28,2), avg_stock bigint, turnover double")

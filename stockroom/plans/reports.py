@@ -155,3 +155,34 @@ def turnover_matrix(rows: DataFrame) -> DataFrame:
                    F.sum(F.when(F.col("abc") == c, F.col("avg_stock")))).alias(f"turnover_{c.lower()}")
         for c in ABC_CLASSES])
     return out
+
+
+def store_turnover(monthly: DataFrame) -> DataFrame:
+    """Per store and month: units, revenue, summed mean stock and turnover as a ratio of sums.
+
+    Only SKU-months with known stock count toward the stock and turnover, so a
+    store is not flattered by sales of SKUs it never counted.
+    """
+    known = F.col("avg_stock").isNotNull()
+    agg = monthly.groupBy("store_id", "year", "month").agg(
+        F.sum("sales_qty").alias("sales_qty"), F.sum("sales_amount").alias("sales_amount"),
+        F.sum(F.when(known, F.col("sales_qty"))).alias("_known_qty"),
+        F.sum(F.when(known, F.col("avg_stock"))).alias("avg_stock"))
+    return agg.withColumn("turnover", safe_ratio("_known_qty", "avg_stock")).drop("_known_qty")
+
+
+def count_variance_by_brand(reconciliation: DataFrame, bridge_brand: DataFrame,
+                            products: DataFrame) -> DataFrame:
+    """Year-end count minus book stock per brand, in units and at list price.
+
+    Only SKUs with both a book and a counted quantity are compared; a negative
+    difference is stock the books hold but the shelves do not (shrinkage).
+    """
+    both = reconciliation.where(F.col("difference").isNotNull())
+    rows = (both.join(bridge_brand, "sku_id", "left")
+            .join(products.select("brand_id", "list_price"), "brand_id", "left"))
+    return rows.groupBy("brand_id").agg(
+        F.count("*").alias("skus"), F.sum("book_qty").alias("book_qty"),
+        F.sum("counted_qty").alias("counted_qty"), F.sum("difference").alias("difference"),
+        F.count_if(F.col("difference") < 0).alias("short_skus"),
+        F.sum(F.col("difference") * F.col("list_price")).alias("difference_value"))
