@@ -51,13 +51,18 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
      .partitionBy(*partition_by).parquet(path))
 
 
-def export_by_store(df: DataFrame, path: str, store_col: str = "store_id") -> None:
+def export_by_store(df: DataFrame, path: str, store_col: str = "store_id",
+                    order: Sequence[str] = ("sku_id",)) -> None:
     """Write delimited text with a header row, one folder per store.
 
+    Rows are range-partitioned by store and then ``order``, so each task writes
+    few store folders and a store with most of the rows is split across tasks.
     Values containing the delimiter, quotes or line breaks are quoted and their
     quotes escaped by doubling, so a CSV reader gets them back unchanged.
     """
-    (df.repartition(store_col).write.mode("overwrite").partitionBy(store_col)
+    keys = [store_col, *order]
+    (df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+     .write.mode("overwrite").partitionBy(store_col)
      .option("header", True).option("quoteAll", True).option("escape", '"')
      .option("encoding", "UTF-8").csv(path))
 
