@@ -2,13 +2,15 @@
 
 import pytest
 
-from stockroom.jobs import audits, dimensions, replenishment, stock
+from stockroom.jobs import audits, dimensions, merchandising, purchasing, replenishment, stock
 
 JOBS = [stock.daily_snapshot, stock.monthly_summary, stock.stockout_days, stock.dead_stock,
         dimensions.dim_product, dimensions.dim_brand_grade, dimensions.dim_lead_time,
         dimensions.lead_time_profile, replenishment.replenishment_list,
         replenishment.avg_daily_sales, replenishment.grade_matrix, audits.key_coverage,
-        audits.invoice_reconciliation]
+        audits.invoice_reconciliation, purchasing.vendor_invoice_timeliness,
+        purchasing.freight_share_by_vendor, merchandising.brand_margin, merchandising.sell_through,
+        merchandising.brand_gmroi]
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "CartesianProduct",
              "BroadcastNestedLoopJoin")
 
