@@ -24,3 +24,12 @@ def freight_share_by_vendor(spark: SparkSession, folder: str) -> DataFrame:
     return conform(invoices.freight_share_by_vendor(run.x.invoices),
                    "vendor_id int, year int, month int, invoices bigint, "
                    "dollars decimal(20,2), freight decimal(20,2), freight_share double")
+
+
+def purchase_price_variance(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vendor: purchase-line cost against the catalogue's standard unit cost."""
+    run = Run(spark, folder)
+    return conform(invoices.purchase_price_variance(run.x.purchases, run.x.price_list),
+                   "vendor_id int, lines bigint, valued_lines bigint, valued_units bigint, "
+                   "paid decimal(22,2), at_standard decimal(22,2), variance decimal(22,2), "
+                   "variance_share double, lines_off_standard bigint")

@@ -1,4 +1,4 @@
-"""Vendor invoicing: how quickly vendors invoice and get paid, and what freight costs.
+"""Vendor invoicing and cost: invoice and payment timeliness, freight, price variance.
 
 Invoices are vendor documents, one per purchase order; exact duplicate rows are
 the same document loaded twice and count once.  Every aggregate is a sum, count,
@@ -55,3 +55,36 @@ def freight_share_by_vendor(invoices: DataFrame) -> DataFrame:
                       F.sum("amount").alias("dollars"),
                       F.sum("freight").alias("freight")))
     return per_month.withColumn("freight_share", safe_ratio(F.col("freight"), F.col("dollars")))
+
+
+def purchase_price_variance(purchases: DataFrame, price_list: DataFrame) -> DataFrame:
+    """Per vendor: what its lines cost against the catalogue's standard unit cost.
+
+    Lines are first summed per vendor, brand and unit price, so the join to the
+    catalogue sees a few rows per brand however many lines a brand has.  Only
+    lines of catalogued brands with a unit price are valued; ``lines`` counts all
+    of the vendor's lines with a brand.
+    """
+    per_price = (purchases.where(F.col("vendor_id").isNotNull() & F.col("brand_id").isNotNull())
+                 .groupBy("vendor_id", "brand_id", "purchase_price")
+                 .agg(F.count("*").alias("lines"), F.sum("quantity").alias("units")))
+    cost = (price_list.where(F.col("brand_id").isNotNull()).groupBy("brand_id")
+            .agg(F.max("purchase_price").alias("unit_cost")))
+    valued = per_price.join(cost, "brand_id", "left")
+    known = F.col("unit_cost").isNotNull() & F.col("purchase_price").isNotNull()
+    paid = F.when(known, F.col("purchase_price") * F.col("units"))
+    standard = F.when(known, F.col("unit_cost") * F.col("units"))
+    per_vendor = valued.groupBy("vendor_id").agg(
+        F.sum("lines").alias("lines"),
+        F.sum(F.when(known, F.col("lines"))).alias("valued_lines"),
+        F.sum(F.when(known, F.col("units"))).alias("valued_units"),
+        F.sum(paid).alias("paid"),
+        F.sum(standard).alias("at_standard"),
+        F.sum(F.when(known & (F.col("purchase_price") != F.col("unit_cost")), F.col("lines")))
+        .alias("lines_off_standard"))
+    variance = F.col("paid") - F.col("at_standard")
+    return per_vendor.select(
+        "vendor_id", "lines", F.coalesce("valued_lines", F.lit(0)).alias("valued_lines"),
+        "valued_units", "paid", "at_standard", variance.alias("variance"),
+        safe_ratio(variance, F.col("at_standard")).alias("variance_share"),
+        F.coalesce("lines_off_standard", F.lit(0)).alias("lines_off_standard"))

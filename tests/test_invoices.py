@@ -1,5 +1,8 @@
 """Hand-worked vendor invoicing cases: duplicates, missing receipts, early invoices, zero dollars."""
 
+import random
+from decimal import Decimal
+
 import pytest
 
 from stockroom.plans import invoices
@@ -72,3 +75,34 @@ def test_freight_share_is_a_ratio_of_monthly_sums(spark, frames):
     assert got[(7, 2016, 2)].freight_share is None
     assert got[(9, None, None)].invoices == 1
     assert len(got) == 3
+
+
+def test_price_variance_under_a_hot_brand_matches_line_by_line(spark):
+    rng = random.Random(3)
+    # Made-up lines: brand 10 holds most of them; brand 99 is not in the catalogue.
+    lines = []
+    for _ in range(3000):
+        brand = rng.choice(["10", "10", "10", "20", "99"])
+        lines.append((rng.choice([1, 2, 3]), brand,
+                      Decimal(rng.choice(["5.00", "5.50", "4.75"])), rng.randint(1, 12)))
+    lines.append((1, "20", None, 4))
+    purchases = spark.createDataFrame(
+        lines, "vendor_id int, brand_id string, purchase_price decimal(10,2), quantity int"
+    ).repartition(16)
+    catalogue = {"10": Decimal("5.00"), "20": Decimal("4.75")}
+    prices = spark.createDataFrame(list(catalogue.items()),
+                                   "brand_id string, purchase_price decimal(10,2)")
+    got = {r.vendor_id: r for r in invoices.purchase_price_variance(purchases, prices).collect()}
+    for vendor in (1, 2, 3):
+        mine = [x for x in lines if x[0] == vendor]
+        known = [x for x in mine if x[1] in catalogue and x[2] is not None]
+        paid = sum(x[2] * x[3] for x in known)
+        standard = sum(catalogue[x[1]] * x[3] for x in known)
+        r = got[vendor]
+        assert r.lines == len(mine)
+        assert r.valued_lines == len(known)
+        assert r.valued_units == sum(x[3] for x in known)
+        assert r.paid == paid and r.at_standard == standard
+        assert r.variance == paid - standard
+        assert r.variance_share == pytest.approx(float((paid - standard) / standard))
+        assert r.lines_off_standard == sum(1 for x in known if x[2] != catalogue[x[1]])
