@@ -10,7 +10,8 @@ JOBS = [stock.daily_snapshot, stock.monthly_summary, stock.stockout_days, stock.
         replenishment.avg_daily_sales, replenishment.grade_matrix, audits.key_coverage,
         audits.invoice_reconciliation, purchasing.vendor_invoice_timeliness,
         purchasing.freight_share_by_vendor, merchandising.brand_margin, merchandising.sell_through,
-        merchandising.brand_gmroi, purchasing.purchase_price_variance]
+        merchandising.brand_gmroi, purchasing.purchase_price_variance,
+        merchandising.lost_sales_estimate]
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "CartesianProduct",
              "BroadcastNestedLoopJoin")
 
