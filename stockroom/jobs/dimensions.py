@@ -76,6 +76,15 @@ def abc_classify(spark: SparkSession, folder: str, settings: Settings = DEFAULTS
                             "cumulative_share double, abc string")
 
 
+def store_abc_classify(spark: SparkSession, folder: str,
+                       settings: Settings = DEFAULTS) -> DataFrame:
+    """Brands classed A, B or C within each store by their revenue in that store."""
+    run = Run(spark, folder, settings, stage=True)
+    return conform(grading.store_abc_classify(run.x.sales, run.bridge, settings),
+                   "store_id int, brand_id string, total_sales decimal(22,2), "
+                   "cumulative_share double, abc string")
+
+
 def xyz_classify(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Brands classed X, Y or Z by the variability of store-SKU monthly units."""
     run = Run(spark, folder, settings, stage=True)

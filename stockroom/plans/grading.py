@@ -85,6 +85,37 @@ def abc_classify(revenue: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
         abc.alias("abc"))
 
 
+def store_abc_classify(sales: DataFrame, bridge: DataFrame,
+                       settings: Settings = DEFAULTS) -> DataFrame:
+    """ABC classes within each store, by the brand's revenue in that store.
+
+    The same bands as the chain-wide classes, ranked per store (ties by brand
+    id).  Lines are summed per store and SKU before the bridge gives brands, and
+    the ranking window holds one row per brand of a store, so a store with most
+    of the lines still ranks only its brands.
+    """
+    per_sku = (sales.where(F.col("sku_id").isNotNull()).groupBy("store_id", "sku_id")
+               .agg(F.sum("amount").alias("amount")))
+    revenue = (per_sku.join(sku_brands(bridge), "sku_id")
+               .groupBy("store_id", "brand_id")
+               .agg(F.sum("amount").cast("decimal(22,2)").alias("total_sales")))
+    in_store = Window.partitionBy("store_id")
+    ordered = (in_store.orderBy(F.col("total_sales").desc(), F.col("brand_id").asc())
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    running = F.sum("total_sales").over(ordered)
+    total = F.sum("total_sales").over(in_store)
+    ranked = revenue.select("store_id", "brand_id", "total_sales",
+                            running.alias("running"), total.alias("total"))
+    a, b = Decimal(settings.abc_a), Decimal(settings.abc_b)
+    abc = (F.when(F.col("total") == 0, F.lit("C"))
+           .when(F.col("running") <= F.col("total") * F.lit(a), F.lit("A"))
+           .when(F.col("running") <= F.col("total") * F.lit(b), F.lit("B"))
+           .otherwise(F.lit("C")))
+    return ranked.select("store_id", "brand_id", "total_sales",
+                         safe_ratio(F.col("running"), F.col("total")).alias("cumulative_share"),
+                         abc.alias("abc"))
+
+
 def store_sku_month_units(sales: DataFrame) -> DataFrame:
     """Units per store, SKU and month with at least one sales line."""
     return (sales.where(F.col("sku_id").isNotNull() & F.col("sales_date").isNotNull())

@@ -112,3 +112,19 @@ def test_lead_time_cases(spark):
     assert (profile.normal_p10, profile.normal_p90) == (-4, 181)
     assert profile.normal_mean_lead == pytest.approx((3 + 4 + 180 + 181 - 3 - 4) / 6)
     assert F is not None
+
+
+def test_store_abc_ranks_within_each_store(spark):
+    sales = spark.createDataFrame(
+        [(1, "1_A_10", Decimal("70")), (1, "1_A_20", Decimal("20")), (1, "1_A_30", Decimal("10")),
+         (2, "2_B_10", Decimal("5")), (2, "2_B_20", Decimal("5")),
+         (3, "3_C_10", Decimal("0"))],
+        "store_id int, sku_id string, amount decimal(10,2)")
+    bridge = spark.createDataFrame(
+        [(sku, int(sku[0]), sku.rsplit("_", 1)[1]) for sku in
+         ["1_A_10", "1_A_20", "1_A_30", "2_B_10", "2_B_20", "3_C_10"]],
+        "sku_id string, store_id int, brand_id string")
+    got = {(r.store_id, r.brand_id): r.abc
+           for r in grading.store_abc_classify(sales, bridge).collect()}
+    assert got == {(1, "10"): "A", (1, "20"): "B", (1, "30"): "C",
+                   (2, "10"): "A", (2, "20"): "C", (3, "10"): "C"}

@@ -11,7 +11,8 @@ JOBS = [stock.daily_snapshot, stock.monthly_summary, stock.stockout_days, stock.
         audits.invoice_reconciliation, purchasing.vendor_invoice_timeliness,
         purchasing.freight_share_by_vendor, merchandising.brand_margin, merchandising.sell_through,
         merchandising.brand_gmroi, purchasing.purchase_price_variance,
-        merchandising.lost_sales_estimate, merchandising.promotion_share]
+        merchandising.lost_sales_estimate, merchandising.promotion_share,
+        dimensions.store_abc_classify]
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "CartesianProduct",
              "BroadcastNestedLoopJoin")
 
