@@ -12,7 +12,8 @@ JOBS = [stock.daily_snapshot, stock.monthly_summary, stock.stockout_days, stock.
         purchasing.freight_share_by_vendor, merchandising.brand_margin, merchandising.sell_through,
         merchandising.brand_gmroi, purchasing.purchase_price_variance,
         merchandising.lost_sales_estimate, merchandising.promotion_share,
-        dimensions.store_abc_classify]
+        dimensions.store_abc_classify, merchandising.weekday_profile,
+        merchandising.brand_seasonality]
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "CartesianProduct",
              "BroadcastNestedLoopJoin")
 
