@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -55,9 +54,5 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the shared folder for one run of a job."""
-    base = shared_dir(spark)
-    path = f"{base}/stockroom/{name}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """The path of a new folder under the shared folder for one run of a job; Spark creates it."""
+    return f"{shared_dir(spark)}/stockroom/{name}-{uuid.uuid4().hex[:12]}"
