@@ -19,6 +19,12 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
+def store(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to ``path`` and read back, which ends its lineage there."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def by_size(batches: Iterator[pa.RecordBatch], column: str,
             max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The rows of ``batches`` again, in slices of about ``max_bytes`` of ``column``.

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockroom.llm import bpe, language, line_dedup, token_counts
-from stockroom.llm.batches import read_table
+from stockroom.llm import bpe, decontamination, language, line_dedup, simhash, token_counts
+from stockroom.llm.batches import read_table, store
 from stockroom.llm.vocabulary import default_path
 from stockroom.session import run_dir
 
@@ -41,7 +41,20 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def common_lines_removed(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that ten or more documents share."""
     docs = read_table(spark, folder, "documents")
-    path = f"{run_dir(spark, 'line-references')}/table"
-    line_dedup.count_references(docs).write.parquet(path)
-    cleaned = line_dedup.drop_common_lines(docs, spark.read.parquet(path))
+    table = store(line_dedup.count_references(docs), run_dir(spark, "line-references"))
+    cleaned = line_dedup.drop_common_lines(docs, table)
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The SimHash of every document and the smallest id among all it is linked with."""
+    marks = simhash.fingerprints(read_table(spark, folder, "documents"))
+    return (simhash.group(marks, run_dir(spark, "near-copies"))
+            .select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Which benchmark items stand in which documents; clean documents have no row."""
+    items = decontamination.with_answer(read_table(spark, folder, "benchmark"))
+    found = decontamination.find_leaks(read_table(spark, folder, "documents"), items)
+    return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
