@@ -25,6 +25,7 @@ LOW_BITS = 4
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 # For each bin the order in which it asks all bins for a hash.
 LENDERS = np.random.default_rng(BINS).permuted(np.tile(np.arange(BINS), (BINS, 1)), axis=1)
+NONE = np.uint64(2 ** 64 - 1)
 SALTS = np.arange(BINS, dtype=np.uint64) * FACTOR
 POWERS = FACTOR ** np.arange(1, 4097, dtype=np.uint64)
 
@@ -42,7 +43,7 @@ def word_hashes(words: list[bytes]) -> np.ndarray:
     starts = np.cumsum(sizes) - sizes
     data = np.frombuffer(b"".join(words), np.uint8).astype(np.uint64)
     places = np.arange(len(data)) - np.repeat(starts, sizes)
-    return mixed(np.add.reduceat((data + np.uint64(1)) * POWERS[places % len(POWERS)], starts))
+    return mixed(np.add.reduceat((data + np.uint64(1)) * POWERS[places & (len(POWERS) - 1)], starts))
 
 
 def shingle_hashes(text: str) -> np.ndarray:
@@ -63,15 +64,16 @@ def fingerprint(text: str | None) -> str:
     hashes = shingle_hashes(text or "")
     if not len(hashes):
         return ""
-    least = np.full(BINS, np.iinfo(np.uint64).max)
+    least = np.full(BINS, NONE)
     bins = (hashes >> np.uint64(56)).astype(np.int64)
     np.minimum.at(least, bins, hashes)
     full = np.zeros(BINS, bool)
     full[bins] = True
     if not full.all():
-        empty = np.flatnonzero(~full)
-        first = full[LENDERS[empty]].argmax(1)
-        least[empty] = least[LENDERS[empty, first]]
+        for asked in (12, BINS):  # most bins find a lender soon
+            empty = np.flatnonzero(~full & (least == NONE))
+            answers = full[LENDERS[empty, :asked]]
+            least[empty] = np.where(answers.any(1), least[LENDERS[empty, answers.argmax(1)]], NONE)
     # Mixed with the bin's number, a hash lent to many bins has other low bits in each.
     low = (mixed(least ^ SALTS) & np.uint64((1 << LOW_BITS) - 1)).astype(np.uint8)
     return (low[::2] << LOW_BITS | low[1::2]).tobytes().hex()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockroom.llm import bpe, decontamination, language, line_dedup, simhash, token_counts
+from stockroom.llm import bpe, decontamination, html_text, language, line_dedup, simhash, token_counts
 from stockroom.llm.batches import read_table, store
 from stockroom.llm.vocabulary import default_path
 from stockroom.session import run_dir
@@ -58,3 +58,9 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     items = decontamination.with_answer(read_table(spark, folder, "benchmark"))
     found = decontamination.find_leaks(read_table(spark, folder, "documents"), items)
     return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    found = html_text.extract(read_table(spark, folder, "pages"), run_dir(spark, "host-paths"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
