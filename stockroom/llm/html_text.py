@@ -71,12 +71,12 @@ def blocks_of(page: str) -> list[tuple[str, str, int]]:
         nonlocal text, plain
         if text:
             whole = " ".join(html.unescape("".join(text)).split())
-            if whole and not stack[-1].aside:
+            if whole:
                 found.append((stack[-1].path, whole, plain))
             text, plain = [], 0
 
     for match in MARKUP.finditer(page):
-        if match.start() > at:
+        if match.start() > at and not stack[-1].aside:
             text.append(page[at:match.start()])
             plain += 0 if links else match.start() - at
         at = match.end()
@@ -92,7 +92,7 @@ def blocks_of(page: str) -> list[tuple[str, str, int]]:
             depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), 0)
             if tag in INLINE and depth and any(e.tag not in INLINE for e in stack[depth:]):
                 depth = 0  # an inline end tag does not close blocks
-            if tag not in INLINE or (depth and stack[depth].aside != stack[depth - 1].aside):
+            if tag not in INLINE:
                 flush()
             if depth:
                 del stack[depth:]
@@ -103,12 +103,10 @@ def blocks_of(page: str) -> list[tuple[str, str, int]]:
             while len(stack) > 1 and (stack[-1].tag in closes or closes and stack[-1].tag in INLINE):
                 stack.pop()
         if tag not in VOID and not match["rest"].endswith("/"):
-            new = opened(tag, match["rest"], stack[-1])
-            if new.aside != stack[-1].aside:
-                flush()
-            stack.append(new)
-    text.append(page[at:])
-    plain += len(page) - at
+            stack.append(opened(tag, match["rest"], stack[-1]))
+    if not stack[-1].aside:
+        text.append(page[at:])
+        plain += len(page) - at
     flush()
     return found
 

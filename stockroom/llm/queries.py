@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockroom.llm import bpe, decontamination, html_text, language, line_dedup, simhash, token_counts
+from stockroom.llm import bpe, decontamination, html_text, language, line_dedup, simhash, substring_dedup, token_counts
 from stockroom.llm.batches import read_table, store
 from stockroom.llm.vocabulary import default_path
 from stockroom.session import run_dir
@@ -64,3 +64,9 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     found = html_text.extract(read_table(spark, folder, "pages"), run_dir(spark, "host-paths"))
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def repeats_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the strings of 200 bytes that also occur elsewhere."""
+    found = substring_dedup.remove_repeats(read_table(spark, folder, "documents"), run_dir(spark, "repeats"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
