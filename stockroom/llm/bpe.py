@@ -67,14 +67,15 @@ class Codec:
 
     def __init__(self, vocab: Vocabulary):
         self.vocab = vocab
-        self.chunks = Memo(self._encode_chunk)
+        self.chunks = Memo(lambda chunk: pack(self.encode_chunk(chunk)))
 
     def encode_word(self, word: str) -> list[int]:
         ids = [self.vocab.byte_id[b] for b in word.encode()]
         return (merge_short if len(ids) <= LONG else merge_long)(ids, self.vocab)
 
-    def _encode_chunk(self, chunk: str) -> bytes:
-        return pack([i for word in words(chunk) for i in self.encode_word(word)])
+    def encode_chunk(self, chunk: str) -> list[int]:
+        """The ids of a text without special tokens, not remembered."""
+        return [i for word in words(chunk) for i in self.encode_word(word)]
 
     def encode(self, text: str) -> bytes:
         out = []

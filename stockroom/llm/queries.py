@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockroom.llm import bpe, decontamination, html_text, language, line_dedup, simhash, substring_dedup, token_counts
+from stockroom.llm import bpe, decontamination, html_text, language, line_dedup, lm_score, simhash, substring_dedup, token_counts
 from stockroom.llm.batches import read_table, store
 from stockroom.llm.vocabulary import default_path
 from stockroom.session import run_dir
@@ -70,3 +70,12 @@ def repeats_removed(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the strings of 200 bytes that also occur elsewhere."""
     found = substring_dedup.remove_repeats(read_table(spark, folder, "documents"), run_dir(spark, "repeats"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The log10 probability of every document under a model learned from four fifths of them."""
+    docs = read_table(spark, folder, "documents")
+    scores = lm_score.score_documents(docs, docs.where(fold() != 1), default_path("byte_bpe_50k.tiktoken"),
+                                      run_dir(spark, "lm-score"))
+    return scores.select("doc_id", (fold() == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")
