@@ -43,6 +43,24 @@ class StyleAttention:
         chance /= chance.sum(2, keepdims=True)
         return chance, (x, key, value, last, weigh, context, scale)
 
+    def tables(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each feature what it asks, what it answers to and what it says of the styles."""
+        w = self.weights
+        return (w["embed"] @ w["query"] * np.float32(w["query"].shape[0] ** -0.5), w["embed"] @ w["key"],
+                w["embed"] @ w["value"] @ w["out"])
+
+    def chances(self, tables: tuple, ids: np.ndarray, mask: np.ndarray, scored: int) -> np.ndarray:
+        """The same style chances as of ``forward``, from the ``tables`` of a trained network."""
+        query, key, styles = tables
+        n = ids.shape[1]
+        weigh = query[ids[:, n - scored - 1:n - 1]] @ key[ids].transpose(0, 2, 1)
+        np.exp(np.minimum(weigh, 30, out=weigh), out=weigh)
+        weigh *= np.arange(n) < np.arange(n - scored, n)[:, None]
+        told = styles[ids] * mask[:, :, None]
+        total = weigh @ mask[:, :, None].astype(np.float32)
+        chance = np.exp((weigh @ told) / (1 + total) + self.weights["prior"])
+        return chance / chance.sum(2, keepdims=True)
+
     def gradients(self, ids: np.ndarray, mask: np.ndarray, likely: np.ndarray, real: np.ndarray) -> tuple[float, dict]:
         """Mean surprise (natural log) over the places ``real`` and its gradients.
 
