@@ -163,9 +163,10 @@ def link(distinct: DataFrame, count: int, settings: SimHashSettings = DEFAULTS)
     parts = max(int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions")), count * len(masks) // 500_000)
 
     def run(batches):
-        table = pa.Table.from_batches(batches)
-        if not table.num_rows:
+        batches = [batch for batch in batches if batch.num_rows]
+        if not batches:
             return
+        table = pa.Table.from_batches(batches)
         values = table["fingerprint"].to_numpy()
         trees, labels = BKTrees(table["shard"].to_numpy(), values.view(np.uint64)), np.arange(len(values))
         for a, b in trees.near(np.flatnonzero(table["asks"].to_numpy()), settings.radius):
