@@ -23,7 +23,7 @@ def iso_date(c: Column | str) -> Column:
 
 
 def _serial_number(text: Column) -> Column:
-    n = F.when(text.rlike(SERIAL_PATTERN) & (F.length(text) <= 10), text.try_cast("bigint"))
+    n = F.when(text.rlike(SERIAL_PATTERN), text.try_cast("bigint"))
     return F.when((n >= 1) & (n <= SERIAL_MAX), n)
 
 

@@ -4,33 +4,32 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.jobs.common import Run, conform
-from stockroom.operators.relational import priority_union
 from stockroom.plans import incremental
-from stockroom.plans.dimensions import sku_tuples
 from stockroom.session import run_dir
-from stockroom.sources.tables import overwrite_partitions, read_table
+from stockroom.sources.tables import write_table
 
 BATCH = ("sku_id string, store_id int, brand_id string, quantity int, amount decimal(10,2), "
          "price decimal(10,2), sales_date date, vendor_id int, loaded_at timestamp")
+BRIDGE = "sku_id string, store_id int, brand_id string, source string"
 
 
 def append_sales_window(spark: SparkSession, folder: str, start: dt.datetime, end: dt.datetime,
                         path: str) -> DataFrame:
     """Load sales lines with ``loaded_at`` in ``(start, end]`` into the table at ``path``.
 
-    Each window is its own partition, replaced whole by Spark's dynamic partition
-    overwrite, so rerunning a window (or restarting it after a failure) replaces
-    its rows and other windows are untouched.
+    Each window has its own partition folder and a run overwrites it whole, so a
+    rerun replaces its rows, even with none if the source has withdrawn them, and
+    other windows are untouched.
     """
-    key = incremental.window_key(start, end)
+    own = f"{path}/load_window={incremental.window_key(start, end)}"
     rows = incremental.loaded_between(Run(spark, folder).x.sales, start, end)
-    overwrite_partitions(conform(rows, BATCH).withColumn("load_window", F.lit(key)), path,
-                         ["load_window"])
-    return conform(read_table(spark, path).where(F.col("load_window") == key), BATCH)
+    write_table(conform(rows, BATCH), own)
+    return spark.read.schema(BATCH).parquet(own)
 
 
 def append_sales_batch(spark: SparkSession, folder: str,
@@ -41,25 +40,30 @@ def append_sales_batch(spark: SparkSession, folder: str,
     return append_sales_window(spark, folder, start, end, path or run_dir(spark, "sales"))
 
 
+def stored_bridge(spark: SparkSession, path: str) -> DataFrame | None:
+    """The SKU bridge at ``path`` with the ``batch`` that added each row; None if there is none yet."""
+    try:
+        return spark.read.schema(f"{BRIDGE}, batch string").parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def merge_new_skus(spark: SparkSession, folder: str,
                    cutoff: dt.datetime = dt.datetime(2016, 10, 1),
                    path: str | None = None) -> DataFrame:
     """Add to the stored SKU bridge the keys first seen in lines loaded after ``cutoff``.
 
-    The bridge as of the cutoff and the added rows are stored as separate
-    partitions, each replaced whole on rerun; the added rows are returned.
+    Without a bridge at ``path``, that of the opening stock and the lines up to the
+    cutoff is stored first.  Only SKUs that no other batch has stored are added, in a
+    batch folder of their own that a rerun overwrites; the added rows are returned.
     """
     x = Run(spark, folder).x
     path = path or run_dir(spark, "dim_sku")
-    base = priority_union([sku_tuples(x.opening), sku_tuples(x.sales.where(
-        F.col("loaded_at") <= F.lit(cutoff.isoformat(sep=" ")).cast("timestamp"))),
-        sku_tuples(x.purchases.where(
-            F.col("loaded_at") <= F.lit(cutoff.isoformat(sep=" ")).cast("timestamp")))],
-        ["sku_id"], ["opening", "sales", "purchases"])
-    added = incremental.new_skus(x.opening, x.sales, x.purchases, cutoff)
+    if stored_bridge(spark, path) is None:
+        write_table(conform(incremental.bridge_at(x.opening, x.sales, x.purchases, cutoff), BRIDGE), f"{path}/batch=base")
     batch = f"after_{cutoff:%Y%m%dT%H%M%S}"
-    stored = (base.withColumn("batch", F.lit("base"))
-              .unionByName(added.withColumn("batch", F.lit(batch))))
-    overwrite_partitions(stored, path, ["batch"])
-    return conform(read_table(spark, path).where(F.col("batch") == batch),
-                   "sku_id string, store_id int, brand_id string, source string")
+    others = stored_bridge(spark, path).where(F.col("batch") != batch)
+    write_table(conform(incremental.new_skus(others, x.sales, x.purchases, cutoff), BRIDGE), f"{path}/batch={batch}")
+    return spark.read.schema(BRIDGE).parquet(f"{path}/batch={batch}")

@@ -20,7 +20,7 @@ from stockroom.functions import iso_date, mixed_date, parse_decimal, parse_int,
 class Field:
     name: str          # cleaned column name
     source: str        # raw column name
-    kind: str          # text, int, bigint, decimal, iso_date, mixed_date, timestamp
+    kind: str          # text, int, bigint, decimal, total, iso_date, mixed_date, timestamp
     required: bool = False  # a parse failure quarantines the row
 
 
@@ -32,6 +32,8 @@ def _typed(f: Field) -> Column:
         return parse_int(raw, f.kind)
     if f.kind == "decimal":
         return parse_decimal(raw, 10, 2)
+    if f.kind == "total":  # of many lines, so wider than a price
+        return parse_decimal(raw, 20, 2)
     if f.kind == "iso_date":
         return iso_date(strip_quotes(raw))
     if f.kind == "mixed_date":
@@ -111,8 +113,8 @@ INVOICES = (
     Field("invoice_date", "invoice_date", "mixed_date"),
     Field("pay_date", "pay_date", "mixed_date"),
     Field("quantity", "quantity", "bigint", True),
-    Field("amount", "dollars", "decimal", True),
-    Field("freight", "freight", "decimal", True),
+    Field("amount", "dollars", "total", True),
+    Field("freight", "freight", "total", True),
     Field("approval", "approval", "text"),
 )
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,42 +13,19 @@ from stockroom.sources.extracts import read_raw
 class Extracts:
     """Raw and cleaned views of the extracts in ``folder``.
 
-    Nothing is read until a table is used.  With ``stage_dir`` each cleaned
-    extract is parsed once, written there as Parquet and read back, so a job that
-    uses it several times scans typed, column-pruned files instead of parsing the
-    raw text again for every use; the written tables also cut the lineage.
+    Nothing is read until a table is used, and then only the columns that a job needs.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, fmt: str = "parquet",
-                 stage_dir: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str, fmt: str = "parquet"):
         self.spark = spark
         self.folder = folder
         self.fmt = fmt
-        self.stage_dir = stage_dir
 
     def raw(self, table: str) -> DataFrame:
         return read_raw(self.spark, self.folder, table, self.fmt)
 
-    # Extracts staged together: the movement logs and the opening count feed
-    # nearly every multi-use job, and writing them at once keeps the cluster busy.
-    STAGED_TOGETHER = ("opening_stock", "sales_log", "purchase_lines")
-
-    def _write_stage(self, table: str) -> str:
-        path = f"{self.stage_dir}/{table}"
-        clean_table(self.raw(table), table).write.mode("overwrite").parquet(path)
-        return path
-
-    @cached_property
-    def _staged(self) -> dict[str, str]:
-        with ThreadPoolExecutor(max_workers=len(self.STAGED_TOGETHER)) as pool:
-            paths = pool.map(self._write_stage, self.STAGED_TOGETHER)
-            return dict(zip(self.STAGED_TOGETHER, paths))
-
     def cleaned(self, table: str) -> DataFrame:
-        if self.stage_dir is None:
-            return clean_table(self.raw(table), table)
-        path = self._staged.get(table) or self._write_stage(table)
-        return self.spark.read.parquet(path)
+        return clean_table(self.raw(table), table)
 
     @cached_property
     def opening(self) -> DataFrame:

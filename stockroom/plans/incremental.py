@@ -22,20 +22,22 @@ def window_key(start: dt.datetime, end: dt.datetime) -> str:
     return f"{start:%Y%m%dT%H%M%S}_{end:%Y%m%dT%H%M%S}"
 
 
-def new_skus(opening: DataFrame, sales: DataFrame, purchases: DataFrame,
-             cutoff: dt.datetime) -> DataFrame:
-    """Bridge rows first seen after ``cutoff``: sales tuples, then purchase tuples.
+def bridge_at(opening: DataFrame, sales: DataFrame, purchases: DataFrame, cutoff: dt.datetime) -> DataFrame:
+    """The SKU bridge of the opening stock and the lines loaded up to ``cutoff``."""
+    before = F.col("loaded_at") <= timestamp_lit(cutoff)
+    return priority_union([sku_tuples(opening), sku_tuples(sales.where(before)), sku_tuples(purchases.where(before))],
+                          ["sku_id"], ["opening", "sales", "purchases"])
+
 
-    The base bridge holds opening tuples and lines loaded up to the cutoff; the
-    added rows are those whose SKU the base (and, for purchases, the added sales
-    rows) lack.
+def new_skus(bridge: DataFrame, sales: DataFrame, purchases: DataFrame, cutoff: dt.datetime) -> DataFrame:
+    """Rows that lines loaded after ``cutoff`` add to ``bridge``: sales tuples, then purchase tuples.
+
+    Only SKUs that the bridge (and, for purchases, the added sales rows) lack are added.
     """
-    before = F.col("loaded_at") <= timestamp_lit(cutoff)
-    base = priority_union([sku_tuples(opening), sku_tuples(sales.where(before)),
-                           sku_tuples(purchases.where(before))], ["sku_id"])
-    late_sales = missing_from(sku_tuples(sales.where(~before)), base, ["sku_id"])
-    late_purchases = missing_from(missing_from(sku_tuples(purchases.where(~before)), base,
-                                               ["sku_id"]), late_sales, ["sku_id"])
+    after = F.col("loaded_at") > timestamp_lit(cutoff)
+    late_sales = missing_from(sku_tuples(sales.where(after)), bridge, ["sku_id"])
+    late_purchases = missing_from(missing_from(sku_tuples(purchases.where(after)), bridge, ["sku_id"]),
+                                  late_sales, ["sku_id"])
     return (late_sales.withColumn("source", F.lit("sales"))
             .unionByName(late_purchases.withColumn("source", F.lit("purchases"))))
 

@@ -25,7 +25,7 @@ from stockroom.functions import safe_ratio
 from stockroom.plans.snapshot import stock_on
 
 
-def recent_demand(sales: DataFrame, skus: DataFrame, as_of: dt.date,
+def recent_demand(sales: DataFrame, as_of: dt.date,
                   settings: Settings = DEFAULTS) -> DataFrame:
     """Units sold per SKU in the trailing window ending ``as_of``, with their deviation.
 
@@ -36,8 +36,7 @@ def recent_demand(sales: DataFrame, skus: DataFrame, as_of: dt.date,
     days = settings.demand_days
     first = as_of - dt.timedelta(days=days - 1)
     daily = (sales.where(F.col("sales_date").between(F.lit(first), F.lit(as_of)))
-             .groupBy("sku_id", "sales_date").agg(F.sum("quantity").cast("bigint").alias("units"))
-             .join(skus.select("sku_id"), "sku_id", "left_semi"))
+             .groupBy("sku_id", "sales_date").agg(F.sum("quantity").cast("bigint").alias("units")))
     per_sku = daily.groupBy("sku_id").agg(F.sum("units").alias("units"),
                                           F.sum(F.col("units") * F.col("units")).alias("sum_sq"))
     var = ((F.lit(days) * F.col("sum_sq") - F.col("units") * F.col("units")).cast("double")
@@ -89,7 +88,7 @@ def inventory_position(segments: DataFrame, sales: DataFrame, bridge_brand: Data
     """One row per opening SKU on ``as_of`` with the replenishment measures."""
     days = settings.demand_days
     stock = stock_on(segments, as_of)
-    demand = recent_demand(sales, stock, as_of, settings)
+    demand = recent_demand(sales, as_of, settings)
     base = (stock.join(bridge_brand, "sku_id", "left")
             .join(demand, "sku_id", "left")
             .join(lead_time.select("brand_id", "avg_lead_days"), "brand_id", "left")
@@ -122,8 +121,7 @@ def avg_daily_sales(sales: DataFrame, skus: DataFrame, start: dt.date, end: dt.d
     days = settings.demand_days
     first = start - dt.timedelta(days=days - 1)
     daily = (sales.where(F.col("sales_date").between(F.lit(first), F.lit(end)))
-             .groupBy("sku_id", "sales_date").agg(F.sum("quantity").cast("bigint").alias("units"))
-             .join(skus.select("sku_id"), "sku_id", "left_semi"))
+             .groupBy("sku_id", "sales_date").agg(F.sum("quantity").cast("bigint").alias("units")))
     offsets = F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("_k")
     spread = (daily.select("sku_id", "units", "sales_date", offsets)
               .select("sku_id", "units", F.date_add("sales_date", F.col("_k")).alias("stock_date"))

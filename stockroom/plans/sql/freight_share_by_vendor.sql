@@ -8,8 +8,8 @@ inv AS (
                  CASE WHEN regexp_full_match(replace(invoice_date, '"', ''), '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(replace(invoice_date, '"', ''), '%Y-%m-%d')::DATE WHEN regexp_full_match(replace(invoice_date, '"', ''), '[0-9]{1,10}') AND TRY_CAST(replace(invoice_date, '"', '') AS BIGINT) BETWEEN 1 AND 2958465 THEN DATE '1899-12-30' + TRY_CAST(replace(invoice_date, '"', '') AS INTEGER) END AS invoice_date,
                  CASE WHEN regexp_full_match(replace(pay_date, '"', ''), '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(replace(pay_date, '"', ''), '%Y-%m-%d')::DATE WHEN regexp_full_match(replace(pay_date, '"', ''), '[0-9]{1,10}') AND TRY_CAST(replace(pay_date, '"', '') AS BIGINT) BETWEEN 1 AND 2958465 THEN DATE '1899-12-30' + TRY_CAST(replace(pay_date, '"', '') AS INTEGER) END AS pay_date,
                  TRY_CAST(replace(quantity, '"', '') AS BIGINT) AS qty, quantity,
-                 TRY_CAST(replace(dollars, '"', '') AS DECIMAL(10,2)) AS amount, dollars,
-                 TRY_CAST(replace(freight, '"', '') AS DECIMAL(10,2)) AS freight_amount, freight,
+                 TRY_CAST(replace(dollars, '"', '') AS DECIMAL(20,2)) AS amount, dollars,
+                 TRY_CAST(replace(freight, '"', '') AS DECIMAL(20,2)) AS freight_amount, freight,
                  replace(approval, '"', '') AS approval
           FROM purchase_invoices)
     WHERE (quantity IS NULL OR qty IS NOT NULL) AND (dollars IS NULL OR amount IS NOT NULL)

@@ -11,6 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+NULL_TEXT = r"\N"
+EXACT_TEXT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+              "nullValue": NULL_TEXT, "emptyValue": ""}
+
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite",
                 partition_by: Sequence[str] = ()) -> None:
@@ -58,17 +62,18 @@ def export_by_store(df: DataFrame, path: str, store_col: str = "store_id",
     Rows are range-partitioned by store and then ``order``, so each task writes
     few store folders and a store with most of the rows is split across tasks.
     Values containing the delimiter, quotes or line breaks are quoted and their
-    quotes escaped by doubling, so a CSV reader gets them back unchanged.
+    quotes escaped by doubling, and spaces at the ends of a text stay.  Null is
+    written as ``NULL_TEXT`` and so differs from an empty text.
     """
     keys = [store_col, *order]
     (df.repartitionByRange(*keys).sortWithinPartitions(*keys)
      .write.mode("overwrite").partitionBy(store_col)
      .option("header", True).option("quoteAll", True).option("escape", '"')
-     .option("encoding", "UTF-8").csv(path))
+     .option("encoding", "UTF-8").options(**EXACT_TEXT).csv(path))
 
 
 def read_export(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read back an export written by :func:`export_by_store`."""
     return (spark.read.schema(schema).option("header", True).option("escape", '"')
-            .option("multiLine", True).csv(path)
+            .option("multiLine", True).options(**EXACT_TEXT).csv(path)
             .select(*[F.col(f.name) for f in schema.fields]))

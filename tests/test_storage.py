@@ -38,6 +38,25 @@ def test_sales_windows_rerun_and_cover_the_table(spark, data_dir):
     assert stored.exceptAll(full).count() == 0 and full.exceptAll(stored).count() == 0
 
 
+def test_withdrawn_lines_leave_a_rerun_window(spark, data_dir):
+    raw = spark.read.parquet(f"{data_dir}/odd/sales_log.parquet")
+    base = tempfile.mkdtemp(prefix="sales-")
+    path, window = f"{base}/t", (dt.datetime(2016, 6, 1), dt.datetime(2016, 7, 1))
+    assert incremental.append_sales_batch(spark, f"{data_dir}/odd", *window, path=path).count() > 0
+    raw.where(~F.col("loaded_at").between(*window)).write.parquet(f"{base}/sales_log.parquet")
+    assert incremental.append_sales_batch(spark, base, *window, path=path).count() == 0
+    assert incremental.append_sales_batch(spark, base, *window, path=f"{base}/new").count() == 0
+
+
+def test_successive_merges_keep_one_row_per_sku_tuple(spark, data_dir):
+    folder, path = f"{data_dir}/odd", tempfile.mkdtemp(prefix="skus-") + "/t"
+    first = incremental.merge_new_skus(spark, folder, dt.datetime(2016, 3, 1), path).collect()
+    assert incremental.merge_new_skus(spark, folder, dt.datetime(2016, 6, 1), path).count() == 0
+    assert sorted(incremental.merge_new_skus(spark, folder, dt.datetime(2016, 3, 1), path).collect()) == sorted(first)
+    stored = spark.read.parquet(path).select("sku_id", "store_id", "brand_id")
+    assert stored.count() == stored.distinct().count()
+
+
 def test_export_round_trip_with_awkward_text(spark):
     # Made-up rows with commas, quotes, line breaks and non-ASCII text.
     schema = T.StructType([T.StructField("store_id", T.IntegerType()),
@@ -45,12 +64,12 @@ def test_export_round_trip_with_awkward_text(spark):
                            T.StructField("description", T.StringType()),
                            T.StructField("amount", T.DecimalType(20, 2))])
     rows = [(1, "1_A_1", 'Gin, "dry"', None), (1, "1_A_2", "Cuvée\nRosé", None),
-            (2, "2_B_1", None, None)]
+            (2, "2_B_1", None, None), (2, "2_B_2", "", None), (2, "2_B_3", " lead", None), (2, "2_B_4", "trail ", None)]
     df = spark.createDataFrame(rows, schema).withColumn("amount", F.lit("12.50").cast("decimal(20,2)"))
     path = tempfile.mkdtemp(prefix="export-") + "/t"
     export_by_store(df, path)
     back = read_export(spark, path, schema)
-    assert sorted(back.collect()) == sorted(df.collect())
+    assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
     assert {r[0] for r in spark.read.text(f"{path}/store_id=2").collect()} >= {'"sku_id","description","amount"'}
 
 
