@@ -24,23 +24,29 @@ MONTHLY = ("store_id int, sku_id string, year int, month int, sales_qty bigint,
            "turnover double")
 
 
-def write_snapshot(df: DataFrame, path: str, months: Iterable[int] | None = None) -> None:
-    """Store snapshot rows partitioned by month and clustered by date, store and SKU.
-
-    Only the months present in ``df`` are replaced, so a monthly refresh, a rerun,
-    or a restart after a failure leaves exactly one row per SKU and day.
+def write_snapshot(segments: DataFrame, path: str, months: Iterable[int] | None = None,
+                   settings: Settings = DEFAULTS) -> None:
+    """Store the daily rows of ``segments`` by month, sorted by date, store and SKU in each file.
+
+    Segments are dealt out by month, store and SKU and become days only in the tasks
+    that write them.  With ``months`` only those are built.  The months written are
+    replaced whole, so a refresh, a rerun, or a restart after a failure leaves exactly
+    one row per SKU and day.
     """
-    overwrite_partitions(snapshot.with_month_key(df), path, ["year_month"],
-                         keys=list(snapshot.SNAPSHOT_KEYS))
+    pieces = snapshot.by_month(segments)
+    if months is not None:
+        pieces = pieces.where(F.month("month_first").isin(*months))
+    dealt = pieces.repartitionByRange("month_first", "store_id", "sku_id")
+    rows = conform(snapshot.expand_segments(dealt, settings.period_start, settings.period_end), SNAPSHOT)
+    overwrite_partitions(snapshot.with_month_key(rows).sortWithinPartitions("year_month", *snapshot.SNAPSHOT_KEYS),
+                         path, ["year_month"])
 
 
 def daily_snapshot(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Daily stock and value of every opening SKU for every day of the year, stored by month."""
     run = Run(spark, folder, settings)
-    rows = conform(snapshot.expand_segments(run.segments, settings.period_start,
-                                            settings.period_end), SNAPSHOT)
     path = run_dir(spark, "daily_snapshot")
-    write_snapshot(rows, path)
+    write_snapshot(run.segments, path, settings=settings)
     return conform(read_table(spark, path), SNAPSHOT)
 
 
@@ -55,8 +61,7 @@ def refresh_snapshot_months(spark: SparkSession, folder: str, months: Iterable[i
     months = sorted(set(months))
     run = Run(spark, folder, settings)
     path = path or run_dir(spark, "snapshot")
-    rows = conform(snapshot.snapshot_for_months(run.segments, months, settings), SNAPSHOT)
-    write_snapshot(rows, path)
+    write_snapshot(run.segments, path, months, settings)
     keys = [f"{settings.period_start.year}-{m:02d}" for m in months]
     stored = read_table(spark, path).where(F.col("year_month").isin(keys))
     return conform(stored, RECENT)

@@ -141,14 +141,12 @@ def with_month_key(df: DataFrame) -> DataFrame:
     return df.withColumn("year_month", F.date_format("stock_date", "yyyy-MM"))
 
 
-def snapshot_for_months(segments: DataFrame, months: Iterable[int],
-                        settings: Settings = DEFAULTS) -> DataFrame:
-    """Daily rows of the chosen months only, computed from the whole history."""
-    parts = None
-    for lo, hi in months_of(months, settings.period_start.year):
-        part = expand_segments(segments, max(lo, settings.period_start), min(hi, settings.period_end))
-        parts = part if parts is None else parts.unionByName(part)
-    return parts
+def by_month(segments: DataFrame) -> DataFrame:
+    """Segments with all their columns, cut at month boundaries; ``month_first`` is the piece's month."""
+    months = F.explode(F.sequence(month_start("seg_start"), month_start("seg_end"), F.expr("INTERVAL 1 MONTH")))
+    return (segments.select("*", months.alias("month_first"))
+            .withColumn("seg_start", F.greatest("seg_start", "month_first"))
+            .withColumn("seg_end", F.least("seg_end", month_end("month_first"))))
 
 
 def month_pieces(segments: DataFrame) -> DataFrame:

@@ -40,18 +40,14 @@ def write_clustered(df: DataFrame, path: str, keys: Sequence[str],
     write_table(laid_out, path, mode=mode, partition_by=partition_by)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
-                         keys: Sequence[str] = ()) -> None:
+def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace only the partitions present in ``df``; others keep their files.
 
     Spark's dynamic partition overwrite stages the new files and swaps whole
     partitions at commit, so a job that stops midway leaves the old partitions in
     place and a rerun replaces them once more instead of duplicating rows.
     """
-    out = df
-    if keys:
-        out = out.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 
 
