@@ -10,20 +10,21 @@ budget of tokens, or pricing a cut text, needs no further encoding.
 
 from __future__ import annotations
 
+import re
 from functools import lru_cache
 from itertools import accumulate
 
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 
 from stockroom.llm.batches import map_batches
 from stockroom.llm.vocabulary import SPACE, Memo, Vocabulary, load, words
 
 # White space and the word after it.  No token reaches from one such unit into the next.
-UNIT = regex.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
-LEADING = regex.compile(f"[{SPACE}]*")
+UNIT = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+LEADING = re.compile(f"[{SPACE}]*")
 ALWAYS = 1 << 40
+HEAD = 6
 
 
 class TokenCounter:
@@ -32,12 +33,16 @@ class TokenCounter:
     def __init__(self, vocab: Vocabulary):
         self.vocab = vocab
         self.formed = {i: vocab.merges[pair] for i, pair in vocab.parts.items()}
-        self.longest = max(map(len, vocab.token.values()))
         self.apart = Memo(self._stay_apart, limit=1_000_000)
         # A token that its own merges do not yield never occurs in an encoding.
         self.id_of = {t: i for i, t in vocab.token.items()
                       if i not in vocab.special.values() and (i not in vocab.parts or self._stay_whole(i))}
-        self.totals = Memo(lambda unit: self.unit_counts(unit)[-1])
+        self.endings = {t[i:] for t in self.id_of for i in range(len(t))}
+        # Many words begin alike, and what is known of a beginning holds for all of them.
+        self.heads = Memo(lambda head: self._extend(head, [0], [-1]))
+        # The same word stands before many marks, so words are remembered as well as units.
+        self.word_totals = Memo(lambda word: self.word_counts(word.encode())[-1])
+        self.totals = Memo(lambda unit: sum(map(self.word_totals.__getitem__, words(unit))))
 
     def _stay_whole(self, token: int) -> bool:
         return self._stay_apart(self.vocab.parts[token], below=self.formed[token])
@@ -66,16 +71,22 @@ class TokenCounter:
 
     def word_counts(self, word: bytes) -> list[int]:
         """The number of tokens of ``word[:n]`` for n from 0 to its length."""
-        counts, last = [0], [-1]
-        id_of, apart = self.id_of.get, self.apart
-        for end in range(1, len(word) + 1):
-            for start in range(max(0, end - self.longest), end):
-                token = id_of(word[start:end])
+        return self._extend(word, *(self.heads[word[:HEAD]] if len(word) > HEAD else ([0], [-1])))[0]
+
+    def _extend(self, word: bytes, counts: list[int], last: list[int]) -> tuple[list[int], list[int]]:
+        """``counts`` and the ``last`` tokens of a beginning of ``word``, carried on to its end."""
+        counts, last = counts.copy(), last.copy()
+        id_of, apart, endings = self.id_of.get, self.apart, self.endings
+        for end in range(len(counts), len(word) + 1):
+            start = end - 1
+            while (part := word[start:end]) in endings:  # else no longer part is a token either
+                token = id_of(part)
                 if token is not None and (not start or apart[last[start], token]):
                     counts.append(counts[start] + 1)
                     last.append(token)
                     break
-        return counts
+                start -= 1
+        return counts, last
 
     def unit_counts(self, unit: str) -> list[int]:
         """The same for one unit; a cut inside its white space makes that the last word."""
