@@ -89,10 +89,9 @@ def test_stockouts_and_negative_balances(extracts):
     assert [(r.stock_date, r.raw_balance) for r in neg] == [(D(2016, 1, 6), -3), (D(2016, 1, 7), -3)]
 
 
-def test_months_refresh_equals_full_build(extracts):
+def test_segments_cut_by_month_cover_the_same_days(extracts):
     opening, purchases, sales = extracts
     segs = snapshot.segments_from(opening, purchases, sales)
     full = snapshot.expand_segments(segs, D(2016, 1, 1), D(2016, 12, 31))
-    months = snapshot.snapshot_for_months(segs, [1, 12])
-    expected = full.where(F.month("stock_date").isin(1, 12))
-    assert months.exceptAll(expected).count() == 0 and expected.exceptAll(months).count() == 0
+    cut = snapshot.expand_segments(snapshot.by_month(segs), D(2016, 1, 1), D(2016, 12, 31))
+    assert cut.exceptAll(full).count() == 0 and full.exceptAll(cut).count() == 0

@@ -96,10 +96,11 @@ def test_stream_resumes_without_double_counting(spark, data_dir):
 
 
 def test_stored_snapshot_slice_prunes_months_and_pushes_filters(spark, data_dir):
+    from stockroom.jobs.common import Run
     from stockroom.plans import snapshot
     path = tempfile.mkdtemp(prefix="snapshot-") + "/t"
     full = stock.daily_snapshot(spark, f"{data_dir}/sf0.001")
-    stock.write_snapshot(full, path)
+    stock.write_snapshot(Run(spark, f"{data_dir}/sf0.001").segments, path)
     start, end = dt.date(2016, 11, 24), dt.date(2016, 12, 31)
     sliced = snapshot.read_slice(spark.read.parquet(path), start, end, stores=[1])
     plan = sliced._jdf.queryExecution().executedPlan().toString()
