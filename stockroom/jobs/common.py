@@ -82,6 +82,11 @@ class Run:
     def stores(self) -> DataFrame:
         return dimensions.dim_store(self.x.opening)
 
+    @cached_property
+    def calendar(self) -> DataFrame:
+        first, last = dimensions.date_range(self.x.sales, self.x.purchases, self.settings)
+        return dimensions.dim_date(self.spark, first, last)
+
     @cached_property
     def abc(self) -> DataFrame:
         return grading.abc_classify(grading.brand_revenue(self.x.sales, self.bridge), self.settings)

@@ -44,6 +44,11 @@ def dim_vendor(spark: SparkSession, folder: str) -> DataFrame:
     return store(conform(run.vendors, "vendor_id int, vendor_name string"), "dim_vendor")
 
 
+def dim_date(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The calendar from the first to the last business date of the movement lines and the reporting year."""
+    return Run(spark, folder, settings).calendar
+
+
 def estimate_products(spark: SparkSession, folder: str) -> DataFrame:
     """Description, size and price of every sold brand from its sales lines alone."""
     run = Run(spark, folder)

@@ -130,6 +130,15 @@ PRICE_LIST = (
     Field("vendor_name", "vendor_name", "text"),
 )
 
+ORDER_LINES = (
+    Field("po_number", "po_number", "bigint", True),
+    Field("sku_id", "inventory_id", "text"),
+    Field("vendor_id", "vendor_number", "int", True),
+    Field("order_date", "po_date", "mixed_date"),
+    Field("expected_date", "expected_date", "mixed_date"),
+    Field("quantity", "ordered_quantity", "bigint", True),
+)
+
 SPECS = {
     "opening_stock": OPENING,
     "closing_stock": CLOSING,
@@ -137,6 +146,7 @@ SPECS = {
     "purchase_lines": PURCHASES,
     "purchase_invoices": INVOICES,
     "price_list": PRICE_LIST,
+    "order_lines": ORDER_LINES,
 }
 
 def clean(raw: DataFrame, spec: tuple[Field, ...]) -> DataFrame:
@@ -173,11 +183,6 @@ def quarantine_table(raw: DataFrame, table: str) -> DataFrame:
     return quarantine(raw, SPECS[table])
 
 
-def normalize_headers(df: DataFrame) -> DataFrame:
-    """Strip double quotes from column names so every column is addressable."""
-    return df.toDF(*[c.replace('"', "") for c in df.columns])
-
-
 def repair_keys(df: DataFrame, cols: list[str]) -> DataFrame:
     """Remove leftover double quotes from stored key columns (only rows that hold one change)."""
     return df.withColumns({

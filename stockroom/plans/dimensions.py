@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockroom.config import DEFAULTS, Settings
 from stockroom.operators.relational import date_spine, one_per_key, priority_union, union_distinct
 
 SKU_SOURCES = ("opening", "sales", "purchases")
@@ -89,6 +92,20 @@ def dim_product(opening: DataFrame, sales: DataFrame, purchases: DataFrame) -> D
         "brand_id", "description", "size", "list_price", "vendor_id")
 
 
+def date_range(sales: DataFrame, purchases: DataFrame, settings: Settings = DEFAULTS) -> tuple[dt.date, dt.date]:
+    """The first and last day of sales, receipts and the reporting year.
+
+    A mistyped serial day can name any century, so only the years beside the reporting
+    year count.
+    """
+    dates = (sales.select(F.col("sales_date").alias("date"))
+             .unionByName(purchases.select(F.col("receiving_date").alias("date"))))
+    near = dates.where(F.abs(F.year("date") - settings.period_start.year) <= 1)
+    first, last = near.agg(F.min("date"), F.max("date")).first()
+    return (min(first or settings.period_start, settings.period_start),
+            max(last or settings.period_end, settings.period_end))
+
+
 def dim_date(spark, start, end) -> DataFrame:
     """Calendar dimension: one row per day with year, quarter, month, day and month-end flag."""
     days = date_spine(spark, start, end)

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stockroom.sources.tables import EXACT_TEXT
+
 # Column names of each raw extract, in file order.
 RAW_COLUMNS: dict[str, tuple[str, ...]] = {
     "opening_stock": ("inventory_id", "store", "city", "brand", "description", "size",
@@ -28,6 +30,8 @@ RAW_COLUMNS: dict[str, tuple[str, ...]] = {
                           "pay_date", "quantity", "dollars", "freight", "approval"),
     "price_list": ("brand", "description", "price", "size", "volume", "classification",
                    "purchase_price", "vendor_number", "vendor_name"),
+    "order_lines": ("order_line_id", "po_number", "inventory_id", "store", "brand", "vendor_number",
+                    "po_date", "expected_date", "ordered_quantity"),
 }
 
 
@@ -36,6 +40,11 @@ def raw_schema(table: str) -> T.StructType:
     return T.StructType([T.StructField(c, T.StringType(), True) for c in RAW_COLUMNS[table]])
 
 
+def normalize_headers(df: DataFrame) -> DataFrame:
+    """Strip double quotes from column names so every column is addressable."""
+    return df.toDF(*[c.replace('"', "") for c in df.columns])
+
+
 def _as_text(df: DataFrame, table: str) -> DataFrame:
     return df.select(*[F.col(c).cast("string").alias(c) for c in RAW_COLUMNS[table]])
 
@@ -44,18 +53,20 @@ def extract_path(folder: str, table: str, fmt: str = "parquet") -> str:
     return f"{folder.rstrip('/')}/{table}.{'csv' if fmt == 'csv' else fmt}"
 
 
-def read_raw(spark: SparkSession, folder: str, table: str, fmt: str = "parquet") -> DataFrame:
+def read_raw(spark: SparkSession, folder: str, table: str, fmt: str = "parquet",
+             line_breaks: bool = True) -> DataFrame:
     """Read one raw extract from ``folder`` as all-text columns.
 
-    CSV is read with the fixed text schema (never inferred); columnar files are
-    read as stored and every column is cast to text.
+    CSV columns are found by their header names, without quotes and in any order, and
+    stay text.  A missing column is an error.  With ``line_breaks`` values may contain
+    some, and each file is read by one task; without, large files are split.  Columnar
+    files are read as stored and every column is cast to text.
     """
     path = extract_path(folder, table, fmt)
     if fmt == "csv":
-        df = (spark.read.schema(raw_schema(table))
-              .option("header", True).option("escape", '"').option("multiLine", True)
-              .csv(path))
-        return df
+        df = (spark.read.option("header", True).option("escape", '"').option("multiLine", line_breaks)
+              .options(**EXACT_TEXT).csv(path))
+        return _as_text(normalize_headers(df), table)
     return _as_text(spark.read.format(fmt).load(path), table)
 
 

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockroom.functions import cast_or_null, cast_strict
-from stockroom.operators.cleaning import normalize_headers, quarantine_table, repair_keys
+from stockroom.operators.cleaning import quarantine_table, repair_keys
+from stockroom.sources.extracts import normalize_headers
 from stockroom.operators.relational import (cumulative_as_of, delete_where, densify, missing_from,
                                             priority_union, update_from, update_where)
 from stockroom.plans.dimensions import dim_date
