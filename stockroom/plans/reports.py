@@ -47,8 +47,7 @@ def replenishment_mix(replenishment: DataFrame, grades: DataFrame) -> DataFrame:
     brands = replenishment.select("brand_id").distinct()
     classed = brands.join(grades.select("brand_id", "abc"), "brand_id", "left")
     per_class = classed.groupBy("abc").agg(F.count("*").alias("brands"))
-    total = brands.select(F.count("*")).scalar()
-    return per_class.withColumn("share", safe_ratio("brands", total))
+    return per_class.withColumn("share", safe_ratio("brands", F.sum("brands").over(Window.partitionBy())))
 
 
 def top_vendors(replenishment: DataFrame, vendor_names: DataFrame, k: int = 10) -> DataFrame:
@@ -87,12 +86,17 @@ def cells(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, "abc string, xyz string, strategy string")
 
 
+def with_total(per_class: DataFrame) -> DataFrame:
+    """The few grouped rows with their summed revenue as ``_total``."""
+    return per_class.withColumn("_total", F.sum("revenue").over(Window.partitionBy()))
+
+
 def grade_matrix(grades: DataFrame) -> DataFrame:
     """All nine cells with brand count, revenue and revenue share, empty ones as 0."""
     per_cell = grades.groupBy("abc", "xyz").agg(F.count("*").alias("brands"),
                                                 F.sum("total_sales").alias("revenue"))
-    total = grades.select(F.sum("total_sales")).scalar()
-    out = F.broadcast(cells(grades.sparkSession)).join(per_cell, ["abc", "xyz"], "left")
+    out = F.broadcast(cells(grades.sparkSession)).join(with_total(per_cell), ["abc", "xyz"], "left")
+    total = F.max("_total").over(Window.partitionBy())
     return out.select(
         "abc", "xyz", F.coalesce("brands", F.lit(0)).alias("brands"),
         F.coalesce("revenue", F.lit(0)).alias("revenue"),
@@ -114,8 +118,8 @@ def class_summary(grades: DataFrame) -> DataFrame:
                      F.col("cv").alias("cv")))).alias("r")).select("r.*")
     per_class = stacked.groupBy("axis", "class_name").agg(
         F.count("*").alias("brands"), F.sum("revenue").alias("revenue"), F.avg("cv").alias("mean_cv"))
-    total = grades.select(F.sum("total_sales")).scalar()
-    out = F.broadcast(classes).join(per_class, ["axis", "class_name"], "left")
+    out = F.broadcast(classes).join(with_total(per_class), ["axis", "class_name"], "left")
+    total = F.max("_total").over(Window.partitionBy())
     return out.select(
         "axis", "class_name", F.coalesce("brands", F.lit(0)).alias("brands"),
         F.when(F.col("axis") == "abc", safe_ratio(F.coalesce("revenue", F.lit(0)), total))
