@@ -5,6 +5,10 @@ it, and for part for the elements around that.  The best container votes for its
 of tags and classes, with numbers left out so that pages of one template agree.  Spark
 adds up the votes of each host, and every page is then extracted again at the path that
 won.  A page without that path uses its own best container.
+
+The best container is often only the largest part of an article.  So the text is cut at the
+article's root, which is found on each page by climbing from the container, and all that
+stands below the root is kept, except for asides such as menus, adverts and comments.
 """
 
 from __future__ import annotations
@@ -12,6 +16,7 @@ from __future__ import annotations
 import html
 import re
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -47,6 +52,14 @@ class Element:
     tag: str
     path: str  # of containers down to this element
     aside: bool
+    prose: bool = False  # in a paragraph, heading, list or the like
+
+
+class Block(NamedTuple):
+    path: str  # of the container
+    text: str
+    plain: int  # length of the text outside links
+    prose: bool
 
 
 def opened(tag: str, rest: str, parent: Element) -> Element:
@@ -58,11 +71,11 @@ def opened(tag: str, rest: str, parent: Element) -> Element:
         aside = aside or not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
     if tag not in INLINE and tag not in BLOCKS:
         path += "/" + ".".join([tag, *sorted(set(re.sub(r"\d+", "#", names).split()))])
-    return Element(tag, path, aside)
+    return Element(tag, path, aside, parent.prose or tag in BLOCKS)
 
 
-def blocks_of(page: str) -> list[tuple[str, str, int]]:
-    """The blocks of a page in order: path of the container, text, and length of the text outside links."""
+def blocks_of(page: str) -> list[Block]:
+    """The blocks of a page in order, without asides."""
     found, text, plain = [], [], 0
     stack = [Element("", "", False)]
     links = at = 0
@@ -72,7 +85,7 @@ def blocks_of(page: str) -> list[tuple[str, str, int]]:
         if text:
             whole = " ".join(html.unescape("".join(text)).split())
             if whole:
-                found.append((stack[-1].path, whole, plain))
+                found.append(Block(stack[-1].path, whole, plain, stack[-1].prose))
             text, plain = [], 0
 
     for match in MARKUP.finditer(page):
@@ -111,10 +124,10 @@ def blocks_of(page: str) -> list[tuple[str, str, int]]:
     return found
 
 
-def best_container(blocks: list[tuple[str, str, int]]) -> tuple[str, float]:
+def best_container(blocks: list[Block]) -> tuple[str, float]:
     """The path of the container with the highest score, and that score."""
     scores: dict[str, float] = {}
-    for path, _, plain in blocks:
+    for path, _, plain, _ in blocks:
         share = 1.0
         while path and share > 0.2:
             scores[path] = scores.get(path, 0.0) + share * plain
@@ -122,12 +135,32 @@ def best_container(blocks: list[tuple[str, str, int]]) -> tuple[str, float]:
     return max(scores.items(), key=lambda x: (x[1], x[0]), default=("", 0.0))
 
 
-def text_at(blocks: list[tuple[str, str, int]], path: str | None) -> str:
-    """The blocks at and below ``path``, or below the page's best container if it has none there."""
-    for chosen in (path, best_container(blocks)[0]):
-        if chosen is not None and (own := [t for p, t, _ in blocks if p == chosen or p.startswith(chosen + "/")]):
-            return "\n\n".join(own)
-    return ""
+def below(path: str, root: str) -> bool:
+    return path == root or path.startswith(root + "/")
+
+
+def article_root(blocks: list[Block], path: str) -> str:
+    """The path of the whole article around the container at ``path``.
+
+    That is the outermost article or main element, or without one the outermost element that
+    adds paragraphs, headings or lists.  Elements further out count if these stand directly in them.
+    """
+    prose = {b.path for b in blocks if b.prose and b.plain}
+    marked = re.search(r"/(?:article|main)(?:\.[^/]*)?(?=/|$)", path)
+    root = path = path[:marked.end()] if marked else path
+    while path:
+        path = path.rpartition("/")[0]
+        if path in prose or not marked and any(below(p, path) and not below(p, root) for p in prose):
+            root = path
+    return root
+
+
+def text_at(blocks: list[Block], path: str | None) -> str:
+    """The article around ``path``, or around the page's best container if nothing is at or below ``path``."""
+    if path is None or not any(below(b.path, path) for b in blocks):
+        path = best_container(blocks)[0]
+    root = article_root(blocks, path)
+    return "\n\n".join(b.text for b in blocks if below(b.path, root))
 
 
 def extract(pages: DataFrame, folder: str, broadcast_hosts: int = 200_000) -> DataFrame:
