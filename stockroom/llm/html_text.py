@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -39,12 +40,17 @@ ENDS_PARAGRAPH = frozenset("address article aside blockquote div dl fieldset fig
                            "main nav ol pre section table ul".split())
 # Elements that hold blocks; a paragraph, heading or list item is a block itself.
 BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd td th tr pre blockquote figcaption caption".split())
-ASIDE_TAGS = frozenset("nav aside footer form menu dialog button head".split())
+ASIDE_TAGS = frozenset("nav aside footer menu dialog button head".split())
 ASIDE_NAMES = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "disqus footer gdpr header login masthead menu modal nav navbar navigation newsletter notice notification pager "
     "pagination popup promo related respond search share sharing sidebar signup skip social sponsor sponsored "
     "subscribe toolbar widget".split())
+HEADS = frozenset("article main h1 p".split())
+# These may hold more text than the article.
+DISCUSSION = frozenset("comment comments disqus respond".split())
+# A class like has-sidebar or no-comments tells what an element has, not what it is.
+ABOUT = re.compile(r"(?<!\S)(?:has|with|without|no)[-_]\S*")
 
 
 @dataclass
@@ -53,6 +59,7 @@ class Element:
     path: str  # of containers down to this element
     aside: bool
     prose: bool = False  # in a paragraph, heading, list or the like
+    named: tuple[int, ...] = ()  # the elements around the text that may be asides by their names
 
 
 class Block(NamedTuple):
@@ -62,36 +69,73 @@ class Block(NamedTuple):
     prose: bool
 
 
-def opened(tag: str, rest: str, parent: Element) -> Element:
-    """The element that a tag with the attributes ``rest`` opens inside ``parent``."""
-    names = " ".join(a or b or c for a, b, c in NAMES.findall(rest)).lower() if "=" in rest else ""
+def names_of(rest: str) -> str:
+    """The classes, id and role among the attributes ``rest`` of a tag."""
+    return " ".join(a or b or c for a, b, c in NAMES.findall(rest)).lower() if "=" in rest else ""
+
+
+def aside_words(tag: str, names: str) -> frozenset[str]:
+    """What tells that an element may be an aside; a form may also be one, or hold the whole page."""
+    if tag in ("html", "body", "article", "main"):
+        return frozenset()
+    found = ASIDE_NAMES.intersection(re.split(r"[^a-z]+", ABOUT.sub(" ", names))) if names else frozenset()
+    return found | {tag} if tag == "form" else found
+
+
+def opened(tag: str, names: str, parent: Element) -> Element:
+    """The element that a tag with ``names`` opens inside ``parent``."""
     aside = parent.aside or tag in ASIDE_TAGS or (tag == "header" and "article" not in parent.path)
     path = parent.path
-    if names and tag not in ("html", "body", "article", "main"):
-        aside = aside or not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
     if tag not in INLINE and tag not in BLOCKS:
         path += "/" + ".".join([tag, *sorted(set(re.sub(r"\d+", "#", names).split()))])
-    return Element(tag, path, aside, parent.prose or tag in BLOCKS)
+    return Element(tag, path, aside, parent.prose or tag in BLOCKS, parent.named)
+
+
+def asides_of(words: list[frozenset[str]], heads: set[tuple[str, tuple[int, ...]]], found: list[tuple]) -> set[int]:
+    """Which elements named like asides are asides, and not wrappers of the page's text.
+
+    ``words`` are their names, ``heads`` the tags that show where an article is, each with the
+    elements around it, and ``found`` the texts.  A wrapper holds the main element, or over half
+    of the text and the title; the latter only if there is an article outside.  A discussion can
+    be longer than what it is about, so it does not count as text, unless there is no other.
+    """
+    holding = {tag: {i for own, named in heads if own == tag for i in named} for tag in ("h1", "main")}
+    talk = {i for i, own in enumerate(words) if own & DISCUSSION and i not in holding["h1"] | holding["main"]}
+    sizes = Counter()
+    for _, _, pieces in found:
+        for _, plain, named in pieces:
+            sizes[named] += plain
+    rest = {named: n for named, n in sizes.items() if talk.isdisjoint(named)}
+    if not sum(rest.values()):
+        talk, rest = set(), sizes
+    held = Counter()
+    for named, n in rest.items():
+        for i in named:
+            held[i] += n
+    asides = set(range(len(words))) - holding["main"]
+    for i in [i for i in asides - talk if 2 * held[i] > sum(rest.values())]:
+        outside = {tag for tag, named in heads if i not in named and talk.isdisjoint(named)}
+        if i in holding["h1"] or not (outside & {"article", "main"} or outside >= {"h1", "p"}):
+            asides.remove(i)
+    return asides
 
 
 def blocks_of(page: str) -> list[Block]:
     """The blocks of a page in order, without asides."""
-    found, text, plain = [], [], 0
+    found, text = [], []  # text: pieces, with the length outside links and the elements that may be asides
+    words, heads = [], set()
     stack = [Element("", "", False)]
     links = at = 0
 
     def flush() -> None:
-        nonlocal text, plain
+        nonlocal text
         if text:
-            whole = " ".join(html.unescape("".join(text)).split())
-            if whole:
-                found.append(Block(stack[-1].path, whole, plain, stack[-1].prose))
-            text, plain = [], 0
+            found.append((stack[-1].path, stack[-1].prose, text))
+            text = []
 
     for match in MARKUP.finditer(page):
         if match.start() > at and not stack[-1].aside:
-            text.append(page[at:match.start()])
-            plain += 0 if links else match.start() - at
+            text.append((page[at:match.start()], 0 if links else match.start() - at, stack[-1].named))
         at = match.end()
         tag = match["tag"]
         if not tag:
@@ -100,7 +144,7 @@ def blocks_of(page: str) -> list[Block]:
         if tag == "a":
             links = 0 if match["end"] else 1
         if tag == "br":
-            text.append(" ")
+            text.append((" ", 0, stack[-1].named))
         if match["end"]:
             depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), 0)
             if tag in INLINE and depth and any(e.tag not in INLINE for e in stack[depth:]):
@@ -116,12 +160,26 @@ def blocks_of(page: str) -> list[Block]:
             while len(stack) > 1 and (stack[-1].tag in closes or closes and stack[-1].tag in INLINE):
                 stack.pop()
         if tag not in VOID and not match["rest"].endswith("/"):
-            stack.append(opened(tag, match["rest"], stack[-1]))
+            names = names_of(match["rest"])
+            element = opened(tag, names, stack[-1])
+            if not element.aside and (own := aside_words(tag, names)):
+                element.named += (len(words),)
+                words.append(own)
+            if tag in HEADS and not element.aside:
+                heads.add((tag, element.named))
+            stack.append(element)
     if not stack[-1].aside:
-        text.append(page[at:])
-        plain += len(page) - at
+        text.append((page[at:], len(page) - at, stack[-1].named))
     flush()
-    return found
+
+    asides = asides_of(words, heads, found) if words else set()
+    blocks = []
+    for path, prose, pieces in found:
+        if asides:
+            pieces = [x for x in pieces if asides.isdisjoint(x[2])]
+        if whole := " ".join(html.unescape("".join(x[0] for x in pieces)).split()):
+            blocks.append(Block(path, whole, sum(x[1] for x in pieces), prose))
+    return blocks
 
 
 def best_container(blocks: list[Block]) -> tuple[str, float]:
