@@ -34,7 +34,9 @@ class LanguageSettings:
     These two bound what is learned from, so that the dictionaries (under 512 KB
     each) can go to every executor.  Texts are compressed ``piece_words`` at a time.
     A text of ``min_words`` or more is rejected if its score is under ``min_score``;
-    in a shorter one no margin means much, and it keeps the best guess.
+    in a shorter one no margin means much, and it keeps the best guess.  The score is a
+    half where the best language saves ``margin`` bytes for each byte of text against the
+    second: few texts in one language save less, and most in two languages do.
     """
 
     samples: int = 64
@@ -44,6 +46,7 @@ class LanguageSettings:
     min_match: int = 3
     min_words: int = 20
     min_score: float = 0.5
+    margin: float = 0.035
 
 
 DEFAULTS = LanguageSettings()
@@ -96,7 +99,7 @@ class Classifier:
     def classify(self, text: str | None) -> tuple[str, float, bool]:
         """The language of ``text``, a score and whether it is rejected.
 
-        The score is the chance of the language if each saved byte counts as one bit.
+        The score grows from 0 to 1 with the margin to the second language, relative to the text's length.
         """
         words = WORD.findall(text.lower()) if text else []
         if not words or not self.languages:
@@ -104,8 +107,9 @@ class Classifier:
         n = self.settings.piece_words
         pieces = [packed(words[i:i + n]) for i in range(0, len(words), n)]
         sizes = [sum(map(len, map(compress, pieces))) for compress in self.compress]
-        least = min(sizes)
-        score = 1 / sum(2.0 ** max(least - s, -60) for s in sizes)
+        least, *others = sorted(sizes)
+        saved = (others[0] - least) / sum(map(len, pieces)) if others else 1.0
+        score = saved / (saved + self.settings.margin)
         narrow = len(words) >= self.settings.min_words and score < self.settings.min_score
         return self.languages[sizes.index(least)], score, narrow
 
