@@ -10,6 +10,8 @@ As in WAND, the sum of these over a passage's words bounds the scores in the blo
 and only blocks whose bound reaches the threshold are scored item by item.  Bounds are
 worked out for many passages at once.  All items above the threshold are retrieved, and
 kept if enough of their question and of their answer stands in the passage word for word.
+An answer so short that one other word in it could hide a leak does not decide alone: then
+enough of the whole item will do.
 """
 
 from __future__ import annotations
@@ -86,7 +88,7 @@ class ItemIndex:
         self.weights *= np.log(1 + (total - seen + 0.5) / (seen + 0.5))[:, None]
         self.weights /= np.maximum(self.weights.sum(0), 1e-9)
         self.most = self.weights.reshape(len(self.term), blocks, settings.block).max(2)
-        self.parts = [(shingles(q, settings.shingle), shingles(a, settings.shingle)) for _, q, a in self.items]
+        self.parts = [tuple(shingles(x, settings.shingle) for x in (q, a, q + a)) for _, q, a in self.items]
 
     def search(self, texts: list[str | None]) -> list[list[dict]]:
         """For each text its items, each once with its best passage, best score first."""
@@ -124,9 +126,12 @@ class ItemIndex:
         for part in self.parts[item]:
             n = len(next(iter(part), ()))
             shares.append(len(part & shingles(words, n)) / len(part) if part and len(words) >= n else float(not part))
-        if min(shares) >= self.settings.overlap and score > found.get(item, {"score": 0})["score"]:
+        question, answer, whole = shares
+        least, sequences = self.settings.overlap, len(self.parts[item][1])
+        short = sequences - self.settings.shingle < least * sequences  # one other word changes so many sequences
+        if (min(question, answer) >= least or short and whole >= least) and score > found.get(item, {"score": 0})["score"]:
             found[item] = {"item_id": self.items[item][0], "score": score,
-                           "question_found": shares[0], "answer_found": shares[1]}
+                           "question_found": question, "answer_found": answer}
 
 
 def build_indexes(items: DataFrame, settings: LeakSettings = DEFAULTS) -> list[ItemIndex]:
