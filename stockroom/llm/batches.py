@@ -27,14 +27,15 @@ def store(df: DataFrame, path: str) -> DataFrame:
 
 def by_size(batches: Iterator[pa.RecordBatch], column: str,
             max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The rows of ``batches`` again, in slices of about ``max_bytes`` of ``column``.
+    """The rows of ``batches`` again, in slices of about ``max_bytes`` (or list values) of ``column``.
 
     A slice holds at least one row, so a longer text comes alone and whole.
     """
     for batch in batches:
         values = batch.column(column)
+        lengths = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
         start = size = 0
-        for i, n in enumerate(pc.binary_length(values).to_pylist()):
+        for i, n in enumerate(lengths.to_pylist()):
             if size and size + (n or 0) > max_bytes:
                 yield batch.slice(start, i - start)
                 start, size = i, 0

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockroom.llm import bpe, decontamination, html_text, language, line_dedup, lm_score, simhash, substring_dedup, token_counts
+from stockroom.llm import (bpe, decontamination, html_text, language, line_dedup, lm_score, pieces, simhash,
+                           substring_dedup, token_counts)
 from stockroom.llm.batches import read_table, store
 from stockroom.llm.vocabulary import default_path
 from stockroom.session import run_dir
@@ -30,6 +31,16 @@ def encode_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
 
 
+def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as ids of a SentencePiece model and decoded again, as digests of both."""
+    model = default_path("piece_bpe_32k.model")
+    encoded = pieces.encode(read_table(spark, folder, "documents"), model)
+    return pieces.decode(encoded, model).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learned from four fifths of them."""
     docs = read_table(spark, folder, "documents")

@@ -25,6 +25,7 @@ UNIT = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 LEADING = re.compile(f"[{SPACE}]*")
 ALWAYS = 1 << 40
 HEAD = 6
+TABLE_BYTES = 40 << 20
 
 
 class TokenCounter:
@@ -33,16 +34,16 @@ class TokenCounter:
     def __init__(self, vocab: Vocabulary):
         self.vocab = vocab
         self.formed = {i: vocab.merges[pair] for i, pair in vocab.parts.items()}
-        self.apart = Memo(self._stay_apart, limit=1_000_000)
+        self.apart = Memo(self._stay_apart)
         # A token that its own merges do not yield never occurs in an encoding.
         self.id_of = {t: i for i, t in vocab.token.items()
                       if i not in vocab.special.values() and (i not in vocab.parts or self._stay_whole(i))}
         self.endings = {t[i:] for t in self.id_of for i in range(len(t))}
         # Many words begin alike, and what is known of a beginning holds for all of them.
-        self.heads = Memo(lambda head: self._extend(head, [0], [-1]))
+        self.heads = Memo(lambda head: self._extend(head, [0], [-1]), TABLE_BYTES)
         # The same word stands before many marks, so words are remembered as well as units.
-        self.word_totals = Memo(lambda word: self.word_counts(word.encode())[-1])
-        self.totals = Memo(lambda unit: sum(map(self.word_totals.__getitem__, words(unit))))
+        self.word_totals = Memo(lambda word: self.word_counts(word.encode())[-1], TABLE_BYTES)
+        self.totals = Memo(lambda unit: sum(map(self.word_totals.__getitem__, words(unit))), TABLE_BYTES)
 
     def _stay_whole(self, token: int) -> bool:
         return self._stay_apart(self.vocab.parts[token], below=self.formed[token])

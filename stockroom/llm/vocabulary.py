@@ -6,6 +6,7 @@ import json
 import os
 import re
 from functools import lru_cache
+from sys import getsizeof
 
 import regex
 
@@ -17,6 +18,9 @@ PRE_TOKEN = regex.compile(
 # A coarser cut that never divides a pre-token: a run without white space and the space before it.
 CHUNK = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 
+# What a table entry takes besides its key and value.
+ENTRY_BYTES = 100
+
 
 def default_path(name: str = "byte_bpe_50k.json") -> str:
     """A vocabulary file in the folder that TOKENIZER_DIR names."""
@@ -74,20 +78,22 @@ def words(chunk: str) -> list[str]:
 class Memo(dict):
     """Results of ``fn`` by argument, for the arguments used lately.
 
-    Beyond ``limit`` entries the table is put aside and a new one begun; what is
-    asked for again moves over from the old table, the rest goes with it.
+    Once its entries take ``max_bytes`` the table is put aside and a new one begun; what
+    is asked for again moves over from the old table, the rest goes with it.
     """
 
-    def __init__(self, fn, limit: int = 500_000):
+    def __init__(self, fn, max_bytes: int = 96 << 20):
         super().__init__()
-        self.fn, self.limit, self.old = fn, limit, {}
+        self.fn, self.max_bytes, self.used, self.old = fn, max_bytes, 0, {}
 
     def __missing__(self, key):
-        if len(self) >= self.limit:
+        if self.used >= self.max_bytes:
             self.old = dict(self)
             self.clear()
+            self.used = 0
         value = self.old.get(key)
         if value is None:
             value = self.fn(key)
         self[key] = value
+        self.used += getsizeof(key) + getsizeof(value) + ENTRY_BYTES
         return value
