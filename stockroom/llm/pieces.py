@@ -1,10 +1,9 @@
 """SentencePiece encoding and decoding of whole texts, through a table of distinct words.
 
 A space becomes the marker ``▁`` and stands at the start of the word after it.  No
-piece reaches from one such marked word into the next, so each distinct word of a
-slice of texts is segmented once.  The texts are then rows of word numbers, and one
-gather by position puts the ids of their words in place.  Segmented words are
-remembered from slice to slice, within a limit in bytes.
+piece reaches from one such marked word into the next, so a table holds the ids of each
+distinct word, which is segmented once, and a text joins the entries of its words in
+their order.  The table lives as long as the Python process, within a limit in bytes.
 """
 
 from __future__ import annotations
@@ -13,9 +12,8 @@ import codecs
 import heapq
 import re
 from array import array
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -53,10 +51,8 @@ class PieceModel:
                       else " ⁇ ".encode() if own.is_unknown(i) else name.replace(MARK, " ").encode()
                       for i, name in enumerate(names)]
         self.marked = {i for i in plain if names[i][0] == MARK}
-        # Characters of no longer piece stand alone: a run of them ends a word.
-        joining = "".join(map(re.escape, sorted({c for name in self.cost for c in name} - {MARK})))
-        self.word = re.compile(f"{MARK}*[{joining}]+|{MARK}+|[^{MARK}{joining}]+")
-        self.known = Memo(lambda word: array("i", self.segment(word)).tobytes())
+        self.word = word_pattern(self.cost)
+        self.known = Memo(lambda word: array("i", self.segment(word)).tobytes(), 64 << 20)
 
     def segment(self, word: str) -> list[int]:
         """The ids of one word: neighbours join by best score, of equal ones the leftmost first."""
@@ -102,30 +98,10 @@ class PieceModel:
         found = self.id_of.get(part)
         return [self.byte_id[b] for b in part.encode()] if found is None else [found]
 
-    def encode_parts(self, parts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of marked ``parts`` in a row, and the number of ids of each part."""
-        words = [self.word.findall(part) for part in parts]
-        coded = pa.array(chain.from_iterable(words), pa.string()).dictionary_encode()
-        table = [self.known[word] for word in coded.dictionary.to_pylist()]
-        entries, row = np.frombuffer(b"".join(table), np.int32), coded.indices.to_numpy()
-        sizes = np.array([len(ids) // 4 for ids in table], np.int64)
-        starts, sizes = (np.cumsum(sizes) - sizes)[row], sizes[row]
-        stops = np.cumsum(sizes)
-        # Ids of a word follow each other in its entry; at each new word the source jumps to another one.
-        ids = entries[np.arange(sizes.sum()) + np.repeat(starts - (stops - sizes), sizes)]
-        return ids, np.diff(np.append(0, stops)[np.cumsum([0, *map(len, words)])])
-
-    def encode(self, texts: Sequence[str], end: bool = True) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all ``texts`` in a row, and where in it each text begins and the last one ends."""
-        parts = [(row, part) for row, text in enumerate(texts) for part in marked_parts(text)]
-        groups = [parts] if len(texts) > 1 else [[part] for part in parts]  # a long text comes alone
-        runs = [self.encode_parts([part for _, part in group]) for group in groups]
-        ids = np.concatenate([np.empty(0, np.int32), *[ids for ids, _ in runs]])
-        counts = np.concatenate([np.empty(0, np.int64), *[counts for _, counts in runs]])
-        stops = np.cumsum(np.bincount([row for row, _ in parts], counts, len(texts)).astype(np.int64))
-        if end:
-            ids, stops = np.insert(ids, stops, self.end), stops + np.arange(1, len(texts) + 1)
-        return ids, np.append(0, stops)
+    def encode(self, text: str, end: bool = True) -> bytes:
+        """The ids of a whole text as packed 32-bit numbers."""
+        ids = [b"".join(map(self.known.__getitem__, self.word.findall(part))) for part in marked_parts(text)]
+        return b"".join([*ids, array("i", [self.end] * end).tobytes()])
 
     def decode(self, ids: Sequence[int]) -> str:
         """The text of ``ids``; the marker that encoding puts before a text is taken off again."""
@@ -134,6 +110,23 @@ class PieceModel:
         return text[1:] if first in self.marked else text
 
 
+def word_pattern(pieces: Iterable[str]) -> re.Pattern:
+    """What to look up as one word: a cut that divides none of ``pieces``.
+
+    Words end at the next marker, beside characters of no piece, and between a letter
+    or digit and a mark that follows none in any piece, so that ``end`` and ``end,``
+    share an entry.
+    """
+    pairs = {pair for name in pieces for pair in zip(name, name[1:])}
+    joining = {c for pair in pairs for c in pair} - {MARK}
+    plain = {c for c in joining if c.isalnum()}
+    follows = {b for a, b in pairs if a in plain} - plain - {MARK}
+    letters, others, after, all_of = (
+        "[" + "".join(map(re.escape, sorted(chars))) + "]" for chars in (plain, joining - plain, follows, joining))
+    return re.compile(f"{MARK}*(?:{others}+{letters}*|{letters}+)(?:{after}{others}*{letters}*)*"
+                      f"|{MARK}+|[^{MARK}{all_of[1:]}+")
+
+
 def marked_parts(text: str, limit: int = SLICE_BYTES) -> Iterator[str]:
     """``text`` with its markers, cut between words into parts of about ``limit`` characters."""
     text, start = MARK + text.replace(" ", MARK) if text else "", 0
@@ -159,8 +152,9 @@ def encode(docs: DataFrame, model: str, end: bool = True) -> DataFrame:
     other columns are left out.
     """
     def run(batch: pa.RecordBatch) -> dict:
-        ids, offsets = load(model).encode([t or "" for t in batch.column("text").to_pylist()], end)
-        return {"ids": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))}
+        rows = [load(model).encode(t or "", end) for t in batch.column("text").to_pylist()]
+        offsets = np.cumsum([0, *map(len, rows)]) // 4
+        return {"ids": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(rows), "i4")))}
 
     return map_batches(docs.select("doc_id", "text"), run, "ids array<int>")
 
@@ -168,6 +162,6 @@ def encode(docs: DataFrame, model: str, end: bool = True) -> DataFrame:
 def decode(encoded: DataFrame, model: str) -> DataFrame:
     """``encoded`` (``doc_id``, ``ids``) with its decoded ``text``; null ids give an empty text."""
     def run(batch: pa.RecordBatch) -> dict:
-        return {"text": [load(model).decode(ids or ()) for ids in batch.column("ids").to_pylist()]}
+        return {"text": [load(model).decode(ids.as_py() or ()) for ids in batch.column("ids")]}
 
     return map_batches(encoded.select("doc_id", "ids"), run, "text string", text="ids", carry=("doc_id", "ids"))

@@ -26,24 +26,30 @@ def odd_texts(n):
     return mixed + [" " * k + "t" + " " * j for k in range(36) for j in range(0, 36, 5)]
 
 
-def split(ids, offsets):
-    return [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])]
+def unpack(ids):
+    return memoryview(ids).cast("i").tolist()
 
 
 def test_ids_and_texts_equal_the_library(path, library):
     model = pieces.PieceModel(path)
-    texts = [t or "" for t in TEXTS] + odd_texts(800)
-    got = split(*model.encode(texts))
-    assert got == library.encode(texts, add_eos=True)
-    assert [model.decode(ids) for ids in got] == [library.decode(ids) for ids in got]
-    assert split(*model.encode(texts, end=False)) == library.encode(texts)
+    for text in [t or "" for t in TEXTS] + odd_texts(800):
+        ids = unpack(model.encode(text))
+        assert ids == library.encode(text, add_eos=True)
+        assert unpack(model.encode(text, end=False)) == ids[:-1]
+        assert model.decode(ids) == library.decode(ids)
+
+
+def test_no_word_border_divides_a_piece(path):
+    model = pieces.PieceModel(path)
+    assert all(model.word.findall(name) == [name] for name in model.cost)
 
 
 def test_parts_of_a_long_text_join_to_the_same_ids(path, library, monkeypatch):
     text = "  ".join([PROSE] * 40)
-    assert "".join(pieces.marked_parts(text, limit=50)) == ("▁" + text).replace(" ", "▁")
     monkeypatch.setattr(pieces.marked_parts, "__defaults__", (50,))
-    assert split(*pieces.PieceModel(path).encode([text])) == [library.encode(text, add_eos=True)]
+    assert len(list(pieces.marked_parts(text))) > 100
+    assert "".join(pieces.marked_parts(text)) == ("▁" + text).replace(" ", "▁")
+    assert unpack(pieces.PieceModel(path).encode(text)) == library.encode(text, add_eos=True)
 
 
 def test_long_words_join_as_short_ones(path):
