@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.config import DEFAULTS, Settings
-from stockroom.plans import dimensions, grading, lead_time, monthly, position, snapshot
+from stockroom.plans import dimensions, grading, lead_time, monthly, position, snapshot, totals
 from stockroom.plans.extracts import Extracts
 from stockroom.session import run_dir
 from stockroom.sources.tables import read_table, write_clustered, write_table
@@ -39,14 +39,36 @@ def store(df: DataFrame, name: str, partition_by: Sequence[str] = (),
     return out.select(*df.columns)
 
 
+class LineTotals(Extracts):
+    """Extracts whose movement lines are read once, into stored totals per SKU and day."""
+
+    @cached_property
+    def sales(self) -> DataFrame:
+        return store(conform(totals.sales_totals(super().sales), totals.SALES_TOTALS), "sales-totals")
+
+    @cached_property
+    def purchases(self) -> DataFrame:
+        return store(conform(totals.purchase_totals(super().purchases), totals.PURCHASE_TOTALS), "purchase-totals")
+
+
 class Run:
-    """Lazily built tables of one run, shared between the jobs that need them."""
+    """Lazily built tables of one run, shared between the jobs that need them.
+
+    A job that needs the movement lines several times sets ``totals``.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS,
-                 fmt: str = "parquet"):
+                 fmt: str = "parquet", totals: bool = False):
         self.spark = spark
         self.settings = settings
-        self.x = Extracts(spark, folder, fmt)
+        self.x = (LineTotals if totals else Extracts)(spark, folder, fmt)
+
+    @classmethod
+    def of_lines(cls, spark: SparkSession, lines, settings: Settings = DEFAULTS) -> Run:
+        """A run over given tables ``opening``, ``sales`` and ``purchases`` instead of a folder."""
+        run = cls(spark, "", settings)
+        run.x = lines
+        return run
 
     @cached_property
     def skus(self) -> DataFrame:
@@ -101,7 +123,7 @@ class Run:
 
     @cached_property
     def lead_time(self) -> DataFrame:
-        return lead_time.dim_lead_time(self.x.purchases, self.grades, self.settings)
+        return lead_time.dim_lead_time(self.x.purchases, grading.graded_brands(self.x.sales, self.bridge), self.settings)
 
     @cached_property
     def monthly_stock(self) -> DataFrame:
@@ -114,6 +136,11 @@ class Run:
     def recent(self) -> DataFrame:
         return snapshot.recent_inventory(self.segments, self.settings)
 
+    @classmethod
+    def over(cls, spark: SparkSession, source: str | Run, settings: Settings = DEFAULTS) -> Run:
+        """The tables behind a report: those of a stored warehouse, or a run over a folder of extracts."""
+        return source if isinstance(source, Run) else cls(spark, source, settings, totals=True)
+
     def position(self, as_of: dt.date) -> DataFrame:
         return position.inventory_position(self.segments, self.x.sales, self.bridge_brand,
                                            self.lead_time, self.products, as_of, self.settings)

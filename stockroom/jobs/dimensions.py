@@ -105,13 +105,13 @@ def xyz_classify_brand_month(spark: SparkSession, folder: str,
 
 def dim_brand_grade(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """ABC and XYZ classes per sold brand and their nine-cell grade."""
-    run = Run(spark, folder, settings)
+    run = Run(spark, folder, settings, totals=True)
     return store(conform(run.grades, GRADE), "dim_brand_grade")
 
 
 def dim_lead_time(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Per-brand lead-time statistics, anomalies dropped, graded brands defaulted."""
-    run = Run(spark, folder, settings)
+    run = Run(spark, folder, settings, totals=True)
     return store(conform(run.lead_time, LEAD), "dim_lead_time")
 
 

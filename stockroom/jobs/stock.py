@@ -114,7 +114,7 @@ def negative_balance_days(spark: SparkSession, folder: str,
 
 def brand_daily_stock(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Daily stock units and value per brand across stores over the recent slice."""
-    run = Run(spark, folder, settings)
+    run = Run(spark, folder, settings, totals=True)
     rows = run.recent.join(sku_brands(run.bridge), "sku_id")
     agg = rows.groupBy("stock_date", "brand_id").agg(
         F.count_distinct("store_id").alias("stores"), F.sum("stock_qty").alias("stock_qty"),
@@ -130,7 +130,7 @@ def store_date_slice(spark: SparkSession, folder: str, stores: Iterable[int] | N
 
     Without ``stores`` the smallest store id of the opening stock is used.
     """
-    run = Run(spark, folder, settings)
+    run = Run(spark, folder, settings, totals=True)
     fact = run.recent
     if stores is None:
         fact = fact.where(F.col("store_id") == run.skus.select(F.min("store_id")).scalar())
@@ -181,7 +181,7 @@ def year_end_reconciliation(spark: SparkSession, folder: str,
 def count_variance_by_brand(spark: SparkSession, folder: str,
                             settings: Settings = DEFAULTS) -> DataFrame:
     """Year-end count minus book stock per brand, in units and valued at list price."""
-    run = Run(spark, folder, settings)
+    run = Run(spark, folder, settings, totals=True)
     out = reports.count_variance_by_brand(reconcile_year_end(run), run.bridge_brand, run.products)
     return conform(out, "brand_id string, skus bigint, book_qty bigint, counted_qty bigint, "
                         "difference bigint, short_skus bigint, difference_value decimal(28,2)")

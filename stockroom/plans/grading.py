@@ -168,6 +168,12 @@ def dim_brand_grade(abc: DataFrame, xyz: DataFrame) -> DataFrame:
                     "xyz", grade_code("abc", "xyz").alias("grade")))
 
 
+def graded_brands(sales: DataFrame, bridge: DataFrame) -> DataFrame:
+    """The brands that :func:`dim_brand_grade` has a row for, without ranking them: those with a dated sale."""
+    sold = sales.where(F.col("sales_date").isNotNull()).select("sku_id").distinct()
+    return sku_brands(bridge).join(sold, "sku_id", "left_semi").where(F.col("brand_id").isNotNull()).select("brand_id").distinct()
+
+
 def brand_grades(sales: DataFrame, bridge: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return dim_brand_grade(abc_classify(brand_revenue(sales, bridge), settings),
                            xyz_classify(sales, bridge, settings))

@@ -8,18 +8,19 @@ from pyspark.sql import functions as F
 from stockroom.config import DEFAULTS, Settings
 from stockroom.functions import days_between, int_avg
 from stockroom.operators.relational import delete_where, missing_from
+from stockroom.plans.totals import line_count
 
 
 def lead_lines(purchases: DataFrame) -> DataFrame:
     """Purchase lines whose order and receiving dates both decode, with their lead days."""
     return (purchases.where(F.col("order_date").isNotNull() & F.col("receiving_date").isNotNull())
-            .withColumn("lead", days_between("order_date", "receiving_date")))
+            .withColumns({"lead": days_between("order_date", "receiving_date"), "lines": line_count(purchases)}))
 
 
 def lead_time_stats(purchases: DataFrame) -> DataFrame:
     """Per brand: truncated mean, min and max lead days and the number of lines."""
     agg = (lead_lines(purchases).where(F.col("brand_id").isNotNull()).groupBy("brand_id")
-           .agg(F.sum("lead").alias("_sum"), F.count("lead").alias("lines"),
+           .agg(F.sum(F.col("lead") * F.col("lines")).alias("_sum"), F.sum("lines").alias("lines"),
                 F.min("lead").cast("int").alias("min_lead_days"),
                 F.max("lead").cast("int").alias("max_lead_days")))
     return agg.select("brand_id", int_avg("_sum", "lines").cast("int").alias("avg_lead_days"),
@@ -31,13 +32,13 @@ def anomalous_lead_brands(purchases: DataFrame, settings: Settings = DEFAULTS) -
     return lead_time_stats(purchases).where(F.col("avg_lead_days") > settings.max_lead_days)
 
 
-def dim_lead_time(purchases: DataFrame, grades: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Lead-time statistics without anomalous brands; graded brands without a row get the default."""
+def dim_lead_time(purchases: DataFrame, graded: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Lead-time statistics without anomalous brands; ``graded`` brands without a row get the default."""
     stats = delete_where(lead_time_stats(purchases),
                          F.col("avg_lead_days") > settings.max_lead_days)
     stats = stats.select("brand_id", "avg_lead_days", "min_lead_days", "max_lead_days",
                          F.col("lines").alias("order_count"))
-    backfill = missing_from(grades.select("brand_id"), stats, ["brand_id"]).select(
+    backfill = missing_from(graded.select("brand_id"), stats, ["brand_id"]).select(
         "brand_id", F.lit(settings.default_lead_days).cast("int").alias("avg_lead_days"),
         F.lit(None).cast("int").alias("min_lead_days"),
         F.lit(None).cast("int").alias("max_lead_days"),

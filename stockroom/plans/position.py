@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockroom.config import DEFAULTS, Settings
@@ -39,9 +39,18 @@ def recent_demand(sales: DataFrame, as_of: dt.date,
              .groupBy("sku_id", "sales_date").agg(F.sum("quantity").cast("bigint").alias("units")))
     per_sku = daily.groupBy("sku_id").agg(F.sum("units").alias("units"),
                                           F.sum(F.col("units") * F.col("units")).alias("sum_sq"))
-    var = ((F.lit(days) * F.col("sum_sq") - F.col("units") * F.col("units")).cast("double")
-           / F.lit(days * (days - 1)))
-    return per_sku.select("sku_id", "units", F.sqrt(F.greatest(var, F.lit(0.0))).alias("sigma"))
+    return per_sku.select("sku_id", "units", deviation("units", "sum_sq", days).alias("sigma"))
+
+
+def deviation(units: str, sum_sq: str, days: int) -> Column:
+    """The sample deviation of ``days`` daily values, from their sum and sum of squares."""
+    var = (F.lit(days) * F.col(sum_sq) - F.col(units) * F.col(units)).cast("double") / F.lit(days * (days - 1))
+    return F.sqrt(F.greatest(var, F.lit(0.0)))
+
+
+def usable_lead_days(settings: Settings = DEFAULTS) -> Column:
+    """A brand's mean lead days, the default where unknown, and never below 0."""
+    return F.greatest(F.lit(0), F.coalesce(F.col("avg_lead_days"), F.lit(settings.default_lead_days))).cast("int")
 
 
 def days_of_cover(pos: DataFrame) -> DataFrame:
@@ -86,31 +95,28 @@ def inventory_position(segments: DataFrame, sales: DataFrame, bridge_brand: Data
                        lead_time: DataFrame, products: DataFrame, as_of: dt.date,
                        settings: Settings = DEFAULTS) -> DataFrame:
     """One row per opening SKU on ``as_of`` with the replenishment measures."""
-    days = settings.demand_days
-    stock = stock_on(segments, as_of)
-    demand = recent_demand(sales, as_of, settings)
-    base = (stock.join(bridge_brand, "sku_id", "left")
-            .join(demand, "sku_id", "left")
-            .join(lead_time.select("brand_id", "avg_lead_days"), "brand_id", "left")
-            .join(products.select("brand_id", "list_price"), "brand_id", "left"))
-    units = F.coalesce(F.col("units"), F.lit(0))
-    lead = F.greatest(F.lit(0), F.coalesce(F.col("avg_lead_days"),
-                                           F.lit(settings.default_lead_days))).cast("int")
-    pos = base.select(
-        "store_id", "sku_id", "brand_id", "stock_qty", "stock_value", "list_price",
-        units.alias("units"), (units / F.lit(days)).cast("double").alias("avg_daily_sales"),
-        F.coalesce(F.col("sigma"), F.lit(0.0)).alias("sigma"), lead.alias("lead_days"))
-    pos = days_of_cover(pos)
-    pos = safety_stock(pos, settings.service_z)
-    pos = reorder_point(pos, days)
-    pos = suggested_order(pos)
-    pos = stock_status(pos, settings.healthy_days, settings.slow_days)
-    return pos.select(
+    stock = stock_on(segments, as_of).join(recent_demand(sales, as_of, settings), "sku_id", "left")
+    return with_measures(stock, bridge_brand, lead_time, products, settings).select(
         "store_id", "sku_id", "brand_id", "stock_qty", "stock_value", "avg_daily_sales", "sigma",
         "lead_days", "days_of_cover", "safety_stock", "reorder_point", "suggested_qty",
         "suggested_amount", "status")
 
 
+def with_measures(stock: DataFrame, bridge_brand: DataFrame, lead_time: DataFrame, products: DataFrame,
+                  settings: Settings = DEFAULTS) -> DataFrame:
+    """``stock`` with all measures; it has ``stock_qty`` and the ``units`` and ``sigma`` of recent demand, null without any."""
+    pos = (stock.join(bridge_brand, "sku_id", "left")
+           .join(lead_time.select("brand_id", "avg_lead_days"), "brand_id", "left")
+           .join(products.select("brand_id", "list_price"), "brand_id", "left"))
+    units = F.coalesce(F.col("units"), F.lit(0))
+    pos = pos.withColumns({
+        "units": units, "avg_daily_sales": (units / F.lit(settings.demand_days)).cast("double"),
+        "sigma": F.coalesce(F.col("sigma"), F.lit(0.0)), "lead_days": usable_lead_days(settings)})
+    pos = safety_stock(days_of_cover(pos), settings.service_z)
+    pos = suggested_order(reorder_point(pos, settings.demand_days))
+    return stock_status(pos, settings.healthy_days, settings.slow_days)
+
+
 def avg_daily_sales(sales: DataFrame, skus: DataFrame, start: dt.date, end: dt.date,
                     settings: Settings = DEFAULTS) -> DataFrame:
     """Trailing mean and deviation of daily units per opening SKU for each day in range.

@@ -190,3 +190,9 @@ def count_variance_by_brand(reconciliation: DataFrame, bridge_brand: DataFrame,
         F.sum("counted_qty").alias("counted_qty"), F.sum("difference").alias("difference"),
         F.count_if(F.col("difference") < 0).alias("short_skus"),
         F.sum(F.col("difference") * F.col("list_price")).alias("difference_value"))
+
+
+def brand_position(pos: DataFrame, grades: DataFrame) -> DataFrame:
+    """Per brand in stock: units, value, suggested order, and its revenue and ABC class if it is graded."""
+    per_brand = pos.groupBy("brand_id").agg(*[F.sum(c).alias(c) for c in ("stock_qty", "stock_value", "suggested_qty")])
+    return per_brand.join(grades.select("brand_id", "total_sales", "abc"), "brand_id", "left")
