@@ -1,8 +1,6 @@
 """Column expressions built from Spark built-ins; none of them runs Python per row."""
 
 from stockroom.functions.dates import (
-    add_days,
-    date_part,
     date_form,
     days_between,
     iso_date,
@@ -19,7 +17,6 @@ from stockroom.functions.numbers import (
     clamp_at_zero,
     grade_code,
     int_avg,
-    net_balance,
     parse_decimal,
     parse_int,
     safe_ratio,
@@ -27,10 +24,8 @@ from stockroom.functions.numbers import (
 from stockroom.functions.text import clean_text, parse_sku, strip_quotes
 
 __all__ = [
-    "add_days",
     "cast_or_null",
     "cast_strict",
-    "date_part",
     "band",
     "clamp_at_zero",
     "clean_text",
@@ -42,7 +37,6 @@ __all__ = [
     "mixed_date",
     "month_end",
     "month_start",
-    "net_balance",
     "parse_decimal",
     "parse_int",
     "parse_sku",

@@ -19,7 +19,7 @@ MISSING_TEXTS = ("", "n/a")
 def iso_date(c: Column | str) -> Column:
     """A valid calendar date written ``yyyy-mm-dd``, else null."""
     text = _col(c)
-    return F.when(text.rlike(ISO_PATTERN), F.try_to_date(text, "yyyy-MM-dd"))
+    return F.when(text.rlike(ISO_PATTERN), text.try_cast("date"))
 
 
 def _serial_number(text: Column) -> Column:
@@ -66,13 +66,3 @@ def month_end(d: Column | str) -> Column:
 def timestamp_lit(value) -> Column:
     """A timestamp literal read in the session time zone, like the stored timestamps."""
     return F.lit(value.isoformat(sep=" ")).cast("timestamp")
-
-
-def add_days(d: Column | str, n: int | Column) -> Column:
-    return F.date_add(_col(d), n if isinstance(n, Column) else F.lit(n))
-
-
-def date_part(d: Column | str, part: str) -> Column:
-    """``year``, ``quarter``, ``month`` or ``day`` of a date."""
-    fns = {"year": F.year, "quarter": F.quarter, "month": F.month, "day": F.dayofmonth}
-    return fns[part](_col(d))

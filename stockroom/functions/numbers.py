@@ -45,13 +45,6 @@ def clamp_at_zero(c: Column | str) -> Column:
     return F.greatest(F.lit(0), _col(c))
 
 
-def net_balance(opening: Column | str, received: Column | str, sold: Column | str) -> Column:
-    """Opening plus receipts minus sales, absent movements counting as zero."""
-    zero = F.lit(0)
-    return (F.coalesce(_col(opening), zero) + F.coalesce(_col(received), zero)
-            - F.coalesce(_col(sold), zero))
-
-
 def band(c: Column | str, bounds: Sequence[tuple[object, str]], default: str) -> Column:
     """Label by the first inclusive upper bound reached; null takes ``default``."""
     value = _col(c)

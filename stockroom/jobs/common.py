@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,16 +40,29 @@ def store(df: DataFrame, name: str, partition_by: Sequence[str] = (),
     return out.select(*df.columns)
 
 
+def together(*steps: Callable[[], object]) -> list:
+    """The results of steps that do not need each other, run at the same time."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        return [step.result() for step in [pool.submit(step) for step in steps]]
+
+
 class LineTotals(Extracts):
     """Extracts whose movement lines are read once, into stored totals per SKU and day."""
 
     @cached_property
+    def _stored(self) -> list[DataFrame]:
+        lines = Extracts(self.spark, self.folder, self.fmt, self.after, self.until)
+        return together(
+            lambda: store(conform(totals.sales_totals(lines.sales), totals.SALES_TOTALS), "sales-totals"),
+            lambda: store(conform(totals.purchase_totals(lines.purchases), totals.PURCHASE_TOTALS), "purchase-totals"))
+
+    @property
     def sales(self) -> DataFrame:
-        return store(conform(totals.sales_totals(super().sales), totals.SALES_TOTALS), "sales-totals")
+        return self._stored[0]
 
-    @cached_property
+    @property
     def purchases(self) -> DataFrame:
-        return store(conform(totals.purchase_totals(super().purchases), totals.PURCHASE_TOTALS), "purchase-totals")
+        return self._stored[1]
 
 
 class Run:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.jobs.common import Run, conform
+from stockroom.jobs.loading import SALES
 from stockroom.plans import incremental
 from stockroom.session import run_dir
 from stockroom.sources.tables import write_table
@@ -28,8 +29,8 @@ def append_sales_window(spark: SparkSession, folder: str, start: dt.datetime, en
     """
     own = f"{path}/load_window={incremental.window_key(start, end)}"
     rows = incremental.loaded_between(Run(spark, folder).x.sales, start, end)
-    write_table(conform(rows, BATCH), own)
-    return spark.read.schema(BATCH).parquet(own)
+    write_table(conform(rows, SALES), own)
+    return conform(spark.read.schema(SALES).parquet(own), BATCH)
 
 
 def append_sales_batch(spark: SparkSession, folder: str,

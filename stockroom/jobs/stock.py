@@ -14,7 +14,7 @@ from stockroom.operators.relational import slice_fact
 from stockroom.plans import reports, snapshot
 from stockroom.plans.grading import sku_brands
 from stockroom.session import run_dir
-from stockroom.sources.tables import overwrite_partitions, read_table
+from stockroom.sources.tables import overwrite_partitions, read_table, write_table
 
 SNAPSHOT = ("stock_date date, store_id int, sku_id string, description string, "
             "stock_qty bigint, stock_value decimal(18,2)")
@@ -67,11 +67,22 @@ def refresh_snapshot_months(spark: SparkSession, folder: str, months: Iterable[i
     return conform(stored, RECENT)
 
 
+def write_recent(segments: DataFrame, path: str, settings: Settings = DEFAULTS) -> None:
+    """Store the reporting month plus a seven-day warm-up, sorted by date, store and SKU in each file.
+
+    As in the snapshot, segments are dealt out and become days where they are written.
+    """
+    inside = segments.where((F.col("seg_end") >= F.lit(settings.warmup_start)) & (F.col("seg_start") <= F.lit(settings.recent_end)))
+    dealt = inside.repartitionByRange("store_id", "sku_id")
+    rows = conform(snapshot.recent_inventory(dealt, settings), RECENT)
+    write_table(rows.sortWithinPartitions(*snapshot.SNAPSHOT_KEYS), path)
+
+
 def recent_inventory(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The reporting month plus a seven-day warm-up, as the dashboard reads it."""
-    run = Run(spark, folder, settings)
-    return store(conform(run.recent, RECENT), "recent_inventory",
-                 cluster=list(snapshot.SNAPSHOT_KEYS))
+    run, path = Run(spark, folder, settings), run_dir(spark, "recent_inventory")
+    write_recent(run.segments, path, settings)
+    return conform(read_table(spark, path), RECENT)
 
 
 def monthly_summary(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -131,7 +142,7 @@ def store_date_slice(spark: SparkSession, folder: str, stores: Iterable[int] | N
     Without ``stores`` the smallest store id of the opening stock is used.
     """
     run = Run(spark, folder, settings, totals=True)
-    fact = run.recent
+    fact = snapshot.expand_segments(run.segments, start, end).drop("description")
     if stores is None:
         fact = fact.where(F.col("store_id") == run.skus.select(F.min("store_id")).scalar())
     brands = run.grades.where(F.col("abc").isin(list(classes))).select("brand_id")

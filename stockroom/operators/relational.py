@@ -9,16 +9,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def filter_date_range(df: DataFrame, col: str, start: dt.date, end: dt.date) -> DataFrame:
-    """Keep rows whose ``col`` lies within the inclusive bounds."""
-    return df.where(F.col(col).between(F.lit(start), F.lit(end)))
-
-
-def require_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Drop rows with a null in any of ``cols``."""
-    return df.dropna(subset=list(cols))
-
-
 def update_where(df: DataFrame, cond: Column, assignments: Mapping[str, Column]) -> DataFrame:
     """Overwrite several columns at once where ``cond`` holds on the old row."""
     return df.withColumns({c: F.when(cond, v).otherwise(F.col(c)) for c, v in assignments.items()})
@@ -29,15 +19,6 @@ def delete_where(df: DataFrame, cond: Column) -> DataFrame:
     return df.where(~cond.eqNullSafe(F.lit(True)))
 
 
-def add_defaults(df: DataFrame, defaults: Mapping[str, tuple[object, str]]) -> DataFrame:
-    """Add constant or typed-null columns, given as ``name: (value, type)``."""
-    return df.withColumns({c: F.lit(v).cast(t) for c, (v, t) in defaults.items()})
-
-
-def distinct_members(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return df.select(*cols).distinct()
-
-
 def missing_from(df: DataFrame, existing: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of ``df`` whose key is absent from ``existing``; null keys never block."""
     present = existing.select(*keys).dropna()
@@ -93,13 +74,6 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], date: str,
     return one_per_key(df.where(F.col(date).isNotNull()), keys, [F.col(date).desc(), *tiebreak])
 
 
-def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
-                  out: str) -> DataFrame:
-    w = (Window.partitionBy(*keys).orderBy(*order)
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return df.withColumn(out, F.sum(value).over(w))
-
-
 def date_spine(spark: SparkSession, start: dt.date, end: dt.date, name: str = "date") -> DataFrame:
     """One row per day from ``start`` to ``end`` inclusive."""
     if end < start:

@@ -128,15 +128,6 @@ def recent_inventory(segments: DataFrame, settings: Settings = DEFAULTS) -> Data
             .drop("description"))
 
 
-def months_of(months: Iterable[int], year: int) -> list[tuple[dt.date, dt.date]]:
-    out = []
-    for m in sorted(set(months)):
-        first = dt.date(year, m, 1)
-        nxt = dt.date(year + (m == 12), m % 12 + 1, 1)
-        out.append((first, nxt - dt.timedelta(days=1)))
-    return out
-
-
 def with_month_key(df: DataFrame) -> DataFrame:
     return df.withColumn("year_month", F.date_format("stock_date", "yyyy-MM"))
 

@@ -11,7 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-NULL_TEXT = r"\N"
+# Stands for null where every value is quoted.  Unicode reserves this code point, so no text holds it.
+NULL_TEXT = "\uffff"
 EXACT_TEXT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
               "nullValue": NULL_TEXT, "emptyValue": ""}
 
@@ -58,14 +59,14 @@ def export_by_store(df: DataFrame, path: str, store_col: str = "store_id",
     Rows are range-partitioned by store and then ``order``, so each task writes
     few store folders and a store with most of the rows is split across tasks.
     Values containing the delimiter, quotes or line breaks are quoted and their
-    quotes escaped by doubling, and spaces at the ends of a text stay.  Null is
-    written as ``NULL_TEXT`` and so differs from an empty text.
+    quotes escaped by doubling, and spaces at the ends of a text stay.  Null is an
+    empty field and an empty text a pair of quotes.
     """
     keys = [store_col, *order]
     (df.repartitionByRange(*keys).sortWithinPartitions(*keys)
      .write.mode("overwrite").partitionBy(store_col)
-     .option("header", True).option("quoteAll", True).option("escape", '"')
-     .option("encoding", "UTF-8").options(**EXACT_TEXT).csv(path))
+     .option("header", True).option("escape", '"').option("encoding", "UTF-8")
+     .options(**EXACT_TEXT | {"nullValue": "", "emptyValue": '""'}).csv(path))
 
 
 def read_export(spark: SparkSession, path: str, schema) -> DataFrame:

@@ -84,7 +84,7 @@ def test_forecast_is_the_middle_period_and_ignores_later_sales(spark):
 
 def test_csv_files_load_like_tables(spark, data_dir):
     folder, base = f"{data_dir}/odd", new_folder(spark)
-    odd = ['say "hi", twice', " outer ", "two\r\nlines", "", None, "\\", "é,中"]
+    odd = ['say "hi", twice', " outer ", "two\r\nlines", "", None, "\\", "é,中", "\\N"]
     extra = raw_frame(spark, "opening_stock", [
         dict(inventory_id=f"1_A_{i}", store=1, city="A", brand=i, description=text, on_hand="x" if i == 3 else i,
              price="1.00", start_date="2016-01-01") for i, text in enumerate(odd)])

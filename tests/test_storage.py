@@ -34,7 +34,8 @@ def test_sales_windows_rerun_and_cover_the_table(spark, data_dir):
     for start, end in windows + windows[:1]:
         incremental.append_sales_batch(spark, folder, start, end, path=path)
     stored = spark.read.parquet(path).drop("load_window")
-    full = loading.load_sales(spark, folder).select(*stored.columns)
+    full = loading.load_sales(spark, folder)
+    assert stored.columns == full.columns
     assert stored.exceptAll(full).count() == 0 and full.exceptAll(stored).count() == 0
 
 
@@ -64,13 +65,14 @@ def test_export_round_trip_with_awkward_text(spark):
                            T.StructField("description", T.StringType()),
                            T.StructField("amount", T.DecimalType(20, 2))])
     rows = [(1, "1_A_1", 'Gin, "dry"', None), (1, "1_A_2", "Cuvée\nRosé", None),
-            (2, "2_B_1", None, None), (2, "2_B_2", "", None), (2, "2_B_3", " lead", None), (2, "2_B_4", "trail ", None)]
+            (2, "2_B_1", None, None), (2, "2_B_2", "", None), (2, "2_B_3", " lead", None), (2, "2_B_4", "trail ", None),
+            (2, "2_B_5", "\\N", None), (2, "2_B_6", '""', None), (2, "2_B_7", "null", None)]
     df = spark.createDataFrame(rows, schema).withColumn("amount", F.lit("12.50").cast("decimal(20,2)"))
     path = tempfile.mkdtemp(prefix="export-") + "/t"
     export_by_store(df, path)
     back = read_export(spark, path, schema)
     assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
-    assert {r[0] for r in spark.read.text(f"{path}/store_id=2").collect()} >= {'"sku_id","description","amount"'}
+    assert {r[0] for r in spark.read.text(f"{path}/store_id=2").collect()} >= {'sku_id,description,amount'}
 
 
 def test_stream_resumes_without_double_counting(spark, data_dir):
