@@ -18,17 +18,35 @@ from stockroom.llm.vocabulary import default_path
 from stockroom.session import run_dir
 
 
+def set_aside(docs: DataFrame, *made: str) -> DataFrame:
+    """``docs`` with other names for the columns that an operator would replace by its own ``made`` ones."""
+    return docs.withColumnsRenamed({c: f"own {c}" for c in docs.columns if c in made})
+
+
+def put_back(found: DataFrame, docs: DataFrame, *made: str) -> DataFrame:
+    """The columns of ``docs`` from an operator's result."""
+    return found.select([F.col(f"own {c}" if c in made else c).alias(c) for c in docs.columns])
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters or between two languages."""
-    dictionaries = language.learn_dictionaries(docs.where(fold() != 0))
-    found = language.identify(docs, dictionaries, carry=docs.columns)
-    return found.where(~F.col("rejected")).select(docs.columns)
+    """Drop documents without letters or between two languages; without any labels, only the former.
+
+    Repeated rows are judged alike, and no documents stay none.
+    """
+    dictionaries, made = language.learn_dictionaries(docs.where(fold() != 0)), ("lang_pred", "score", "rejected")
+    own = set_aside(docs, *made)
+    found = language.identify(own, dictionaries, carry=own.columns)
+    return put_back(found.where(~F.col("rejected")), docs, *made)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop lines that ten or more documents share; ``n_chars`` follows the text."""
-    table = store(line_dedup.count_references(docs), run_dir(spark, "line-references"))
-    found = line_dedup.drop_common_lines(docs, table, carry=docs.columns)
+    """Drop lines that ten or more documents share; ``n_chars`` follows the text.
+
+    Repeated rows of one document count once, and every document stays, if only with an empty text.
+    """
+    table, made = store(line_dedup.count_references(docs), run_dir(spark, "line-references")), ("n_lines", "n_dropped")
+    own = set_aside(docs, *made)
+    found = put_back(line_dedup.drop_common_lines(own, table, carry=own.columns), docs, *made)
     return found.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
@@ -40,10 +58,11 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that contain items of the benchmark."""
+    """Drop documents that contain items of the benchmark; an empty benchmark drops none."""
     items = decontamination.with_answer(read_table(spark, sf_dir, "benchmark"))
-    found = decontamination.find_leaks(docs, items, carry=docs.columns)
-    return found.where(F.size("leaks") == 0).select(docs.columns)
+    own = set_aside(docs, "leaks")
+    found = decontamination.find_leaks(own, items, carry=own.columns)
+    return put_back(found.where(F.size("leaks") == 0), docs, "leaks")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

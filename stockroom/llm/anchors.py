@@ -8,6 +8,7 @@ from stockroom.llm.minhash import mixed
 
 GRAM = 32
 PLACE = np.uint64((1 << 20) - 1)
+SECTION = 1 << 19
 
 
 def gram_hashes(data: np.ndarray) -> np.ndarray:
@@ -39,10 +40,13 @@ def anchored_runs(data: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray
     """
     if len(data) < window:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    hashes = gram_hashes(data)
-    ranked = (hashes & ~PLACE) | (PLACE - (np.arange(len(hashes), dtype=np.uint64) & PLACE))
-    least = sliding_minimum(ranked, window - GRAM + 1)
-    starts = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
-    place = (PLACE - (least[starts] & PLACE)).astype(np.int64)
-    place = starts + ((place - starts) & int(PLACE))
-    return hashes[place], starts, np.diff(starts, append=len(least))
+    hashes, span = gram_hashes(data), window - GRAM + 1
+    places = []
+    # Ties need places that fit beside the hash, so long data is ranked in sections.
+    for first in range(0, len(data) - window + 1, SECTION):
+        own = hashes[first:first + SECTION + span - 1]
+        ranked = (own & ~PLACE) | (PLACE - np.arange(len(own), dtype=np.uint64))
+        places.append(first + (PLACE - (sliding_minimum(ranked, span) & PLACE)).astype(np.int64))
+    place = np.concatenate(places)
+    starts = np.flatnonzero(np.concatenate([[True], place[1:] != place[:-1]]))
+    return hashes[place[starts]], starts, np.diff(starts, append=len(place))

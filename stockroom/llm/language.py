@@ -11,12 +11,12 @@ almost equally well, the text is rejected.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 
 import pyarrow as pa
+import regex
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from stockroom.llm.batches import map_batches
 
 UNKNOWN = "und"
-WORD = re.compile(r"[^\W\d_]+")
+WORD = regex.compile(r"\p{L}+")
 
 
 @dataclass(frozen=True)
@@ -103,7 +103,7 @@ class Classifier:
         """
         words = WORD.findall(text.lower()) if text else []
         if not words or not self.languages:
-            return UNKNOWN, 0.0, True
+            return UNKNOWN, 0.0, not words
         n = self.settings.piece_words
         pieces = [packed(words[i:i + n]) for i in range(0, len(words), n)]
         sizes = [sum(map(len, map(compress, pieces))) for compress in self.compress]
@@ -124,7 +124,8 @@ def identify(docs: DataFrame, dictionaries: dict[str, bytes], settings: Language
     """The columns ``carry``, ``lang_pred``, ``score`` (0 to 1) and ``rejected`` for every whole text.
 
     ``lang_pred`` is a key of ``dictionaries``, or ``und`` with score 0 if the text is null or has no letter.  Those
-    are rejected, and texts between two languages.  Repeated rows stay.
+    are rejected, and texts between two languages.  Without dictionaries every text is ``und``, and none is
+    rejected that has a letter.  Repeated rows stay.
     """
     fixed = tuple(dictionaries.items())
 
