@@ -21,6 +21,15 @@ class StyleAttention:
                         "key": normal(width, width), "value": normal(width, width), "out": normal(width, styles),
                         "prior": np.zeros(styles, np.float32)}
 
+    def packed(self) -> np.ndarray:
+        """All weights in one row."""
+        return np.concatenate([w.ravel() for w in self.weights.values()])
+
+    def unpack(self, row: np.ndarray) -> None:
+        """Take the weights from such a row."""
+        ends = np.cumsum([w.size for w in self.weights.values()])
+        self.weights = {k: part.reshape(w.shape) for (k, w), part in zip(self.weights.items(), np.split(row, ends))}
+
     def forward(self, ids: np.ndarray, mask: np.ndarray, scored: int) -> tuple[np.ndarray, tuple]:
         """Style chances for the last ``scored`` places of each window ``ids``.
 

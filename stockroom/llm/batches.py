@@ -45,7 +45,7 @@ def by_size(batches: Iterator[pa.RecordBatch], column: str,
 
 
 def map_batches(df: DataFrame, fn: Callable[[pa.RecordBatch], dict], schema: str, text: str = "text",
-                carry: Sequence[str] = ("doc_id",)) -> DataFrame:
+                carry: Sequence[str] = ("doc_id",), max_bytes: int = SLICE_BYTES) -> DataFrame:
     """The columns ``carry`` of ``df`` and those of ``schema``, which ``fn`` makes from each slice of rows.
 
     ``fn`` returns as many rows as it gets.  A column of ``df`` that has the name of
@@ -55,7 +55,7 @@ def map_batches(df: DataFrame, fn: Callable[[pa.RecordBatch], dict], schema: str
     kept = [f for f in df.schema if f.name in carry and f.name not in new.names]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in by_size(batches, text):
+        for part in by_size(batches, text, max_bytes):
             made = fn(part)
             columns = {f.name: part.column(f.name) for f in kept} | {
                 f.name: made[f.name] if isinstance(made[f.name], pa.Array) else pa.array(made[f.name], f.type)
