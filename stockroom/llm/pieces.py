@@ -17,6 +17,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 
@@ -52,7 +53,7 @@ class PieceModel:
                       for i, name in enumerate(names)]
         self.marked = {i for i in plain if names[i][0] == MARK}
         self.word = word_pattern(self.cost)
-        self.known = Memo(lambda word: array("i", self.segment(word)).tobytes(), 64 << 20)
+        self.known = Memo(lambda word: array("i", self.segment(word)).tobytes(), 110 << 20)
 
     def segment(self, word: str) -> list[int]:
         """The ids of one word: neighbours join by best score, of equal ones the leftmost first."""
@@ -162,6 +163,9 @@ def encode(docs: DataFrame, model: str, end: bool = True) -> DataFrame:
 def decode(encoded: DataFrame, model: str) -> DataFrame:
     """``encoded`` (``doc_id``, ``ids``) with its decoded ``text``; null ids give an empty text."""
     def run(batch: pa.RecordBatch) -> dict:
-        return {"text": [load(model).decode(ids.as_py() or ()) for ids in batch.column("ids")]}
+        # As whole numpy rows: values taken one by one from Arrow cost more than decoding them.
+        lists = batch.column("ids")
+        ids, stops = lists.flatten().to_numpy(), np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False))
+        return {"text": [load(model).decode(row.tolist()) for row in np.split(ids, stops[:-1])]}
 
     return map_batches(encoded.select("doc_id", "ids"), run, "text string", text="ids", carry=("doc_id", "ids"))
