@@ -47,6 +47,9 @@ ASIDE_NAMES = frozenset(
     "pagination popup promo related respond search share sharing sidebar signup skip social sponsor sponsored "
     "subscribe toolbar widget".split())
 HEADS = frozenset("article main h1 p".split())
+# Within an article these name its own title and lead, or what a paragraph is about.
+OWN_PARTS = frozenset("header masthead".split())
+TOPICS = frozenset("search social".split())
 # These may hold more text than the article.
 DISCUSSION = frozenset("comment comments disqus respond".split())
 # A class like has-sidebar or no-comments tells what an element has, not what it is.
@@ -162,7 +165,10 @@ def blocks_of(page: str) -> list[Block]:
         if tag not in VOID and not match["rest"].endswith("/"):
             names = names_of(match["rest"])
             element = opened(tag, names, stack[-1])
-            if not element.aside and (own := aside_words(tag, names)):
+            own = aside_words(tag, names)
+            if own and re.search(r"/(?:article|main)\b", stack[-1].path):
+                own -= OWN_PARTS | TOPICS if tag in BLOCKS else OWN_PARTS
+            if not element.aside and own:
                 element.named += (len(words),)
                 words.append(own)
             if tag in HEADS and not element.aside:

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from stockroom.llm import anchors, language
+from stockroom.llm import anchors, html_text, language
 from tests.llm.conftest import PROSE
 
 
@@ -57,3 +57,11 @@ def test_near_copy_and_benchmark_stages(spark, folder):
     clean = corpus_pipeline.drop_benchmark_leaks(spark, docs, folder)
     assert sorted(map(tuple, clean.collect()), key=str) == sorted([rows[0], rows[1], rows[3]], key=str)
     assert corpus_pipeline.encode_texts(spark, docs.where("false"), folder).count() == 0
+
+
+def test_an_article_keeps_its_own_header_and_topics():
+    """Made-up page: inside an article, a header is the article's and a class may name a topic."""
+    page = ("<div class='header'>Site name</div><article><header class='entry-header'><h1>Title</h1></header>"
+            "<div class='article-header'><p>The lead.</p></div><p class='social'>On social questions.</p>"
+            f"<p>{PROSE}</p><div class='social'>Share this</div></article>")
+    assert html_text.text_at(html_text.blocks_of(page), None).split("\n\n") == ["Title", "The lead.", "On social questions.", PROSE]
