@@ -12,7 +12,6 @@ from stockroom.config import DEFAULTS, Settings
 from stockroom.jobs.common import Run, conform, store
 from stockroom.operators.relational import slice_fact
 from stockroom.plans import reports, snapshot
-from stockroom.plans.grading import sku_brands
 from stockroom.session import run_dir
 from stockroom.sources.tables import overwrite_partitions, read_table, write_table
 
@@ -126,7 +125,7 @@ def negative_balance_days(spark: SparkSession, folder: str,
 def brand_daily_stock(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Daily stock units and value per brand across stores over the recent slice."""
     run = Run(spark, folder, settings, totals=True)
-    rows = run.recent.join(sku_brands(run.bridge), "sku_id")
+    rows = run.recent.join(run.bridge_brand, "sku_id")
     agg = rows.groupBy("stock_date", "brand_id").agg(
         F.count_distinct("store_id").alias("stores"), F.sum("stock_qty").alias("stock_qty"),
         F.sum("stock_value").alias("stock_value"))
@@ -146,7 +145,7 @@ def store_date_slice(spark: SparkSession, folder: str, stores: Iterable[int] | N
     if stores is None:
         fact = fact.where(F.col("store_id") == run.skus.select(F.min("store_id")).scalar())
     brands = run.grades.where(F.col("abc").isin(list(classes))).select("brand_id")
-    out = slice_fact(fact, run.bridge, stores=None if stores is None else list(stores),
+    out = slice_fact(fact, run.bridge_brand, stores=None if stores is None else list(stores),
                      start=start, end=end, brand_filter=brands)
     return conform(out, RECENT)
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stockroom.config import DEFAULTS, Settings
 from stockroom.functions import band, grade_code, int_avg, safe_ratio
+from stockroom.plans.dimensions import sku_brand
 from stockroom.session import shared_dir
 
 # Management strategy of each grade cell.
@@ -25,20 +26,15 @@ STRATEGIES = {
 }
 
 
-def sku_brands(bridge: DataFrame) -> DataFrame:
-    """Distinct SKU-to-brand pairs of the bridge, so a SKU listed in two stores counts once."""
-    return bridge.select("sku_id", "brand_id").distinct()
-
-
 def brand_revenue(sales: DataFrame, bridge: DataFrame) -> DataFrame:
-    """Total sales dollars per brand, the brand of each SKU taken from the bridge.
+    """Total sales dollars per brand, each SKU counted for its one brand in the bridge.
 
     Lines are summed per SKU first (a partial aggregate, so a hot SKU costs one
     row per task), then mapped to brands.
     """
     per_sku = (sales.where(F.col("sku_id").isNotNull()).groupBy("sku_id")
                .agg(F.sum("amount").alias("amount")))
-    return (per_sku.join(sku_brands(bridge), "sku_id")
+    return (per_sku.join(sku_brand(bridge), "sku_id")
             .groupBy("brand_id").agg(F.sum("amount").cast("decimal(22,2)").alias("total_sales")))
 
 
@@ -96,7 +92,7 @@ def store_abc_classify(sales: DataFrame, bridge: DataFrame,
     """
     per_sku = (sales.where(F.col("sku_id").isNotNull()).groupBy("store_id", "sku_id")
                .agg(F.sum("amount").alias("amount")))
-    revenue = (per_sku.join(sku_brands(bridge), "sku_id")
+    revenue = (per_sku.join(sku_brand(bridge), "sku_id")
                .groupBy("store_id", "brand_id")
                .agg(F.sum("amount").cast("decimal(22,2)").alias("total_sales")))
     in_store = Window.partitionBy("store_id")
@@ -150,7 +146,7 @@ def xyz_classify(sales: DataFrame, bridge: DataFrame, settings: Settings = DEFAU
                  grain: str = "sku_month", exact_avg: bool = False) -> DataFrame:
     """XYZ class per brand on store-SKU-month units, or on brand-month totals."""
     if grain == "sku_month":
-        obs = (store_sku_month_units(sales).join(sku_brands(bridge), "sku_id")
+        obs = (store_sku_month_units(sales).join(sku_brand(bridge), "sku_id")
                .select("brand_id", "units"))
     elif grain == "brand_month":
         obs = (sales.where(F.col("brand_id").isNotNull() & F.col("sales_date").isNotNull())
@@ -171,7 +167,7 @@ def dim_brand_grade(abc: DataFrame, xyz: DataFrame) -> DataFrame:
 def graded_brands(sales: DataFrame, bridge: DataFrame) -> DataFrame:
     """The brands that :func:`dim_brand_grade` has a row for, without ranking them: those with a dated sale."""
     sold = sales.where(F.col("sales_date").isNotNull()).select("sku_id").distinct()
-    return sku_brands(bridge).join(sold, "sku_id", "left_semi").where(F.col("brand_id").isNotNull()).select("brand_id").distinct()
+    return sku_brand(bridge).join(sold, "sku_id", "left_semi").where(F.col("brand_id").isNotNull()).select("brand_id").distinct()
 
 
 def brand_grades(sales: DataFrame, bridge: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

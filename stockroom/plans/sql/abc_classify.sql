@@ -38,7 +38,7 @@ bridge AS (
     SELECT *, 'purchases' FROM t_pl
     WHERE sku_id NOT IN (SELECT sku_id FROM t_op) AND sku_id NOT IN (SELECT sku_id FROM t_sl)
 ),
-sku_brand AS (SELECT DISTINCT sku_id, brand_id FROM bridge),
+sku_brand AS (SELECT sku_id, max(brand_id) AS brand_id FROM bridge GROUP BY sku_id),
 rev AS (
     SELECT b.brand_id, CAST(sum(s.amount) AS DECIMAL(22,2)) AS total_sales
     FROM sl s JOIN sku_brand b ON s.sku_id = b.sku_id GROUP BY b.brand_id
