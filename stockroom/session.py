@@ -53,6 +53,11 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def new_name(name: str) -> str:
+    """``name`` with an ending that no other run has."""
+    return f"{name}-{uuid.uuid4().hex[:12]}"
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """The path of a new folder under the shared folder for one run of a job; Spark creates it."""
-    return f"{shared_dir(spark)}/stockroom/{name}-{uuid.uuid4().hex[:12]}"
+    return f"{shared_dir(spark)}/stockroom/{new_name(name)}"

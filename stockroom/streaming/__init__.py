@@ -1,14 +1,14 @@
-"""Structured Streaming jobs that keep sales totals and book stock current."""
+"""Structured Streaming jobs that keep sales totals, book stock and stockout alerts current."""
 
-from stockroom.streaming.sink import latest_per_key, upsert_batches
-from stockroom.streaming.monthly_sales import monthly_sales_updates, run_monthly_sales
-from stockroom.streaming.stock_positions import run_stock_positions, stock_position_updates
+from stockroom.streaming.monthly_sales import current_monthly_sales, run_monthly_sales
+from stockroom.streaming.sink import StreamedSums
+from stockroom.streaming.stock_positions import current_positions, run_stock_positions, stockout_alerts
 
 __all__ = [
-    "latest_per_key",
-    "monthly_sales_updates",
+    "StreamedSums",
+    "current_monthly_sales",
+    "current_positions",
     "run_monthly_sales",
     "run_stock_positions",
-    "stock_position_updates",
-    "upsert_batches",
+    "stockout_alerts",
 ]

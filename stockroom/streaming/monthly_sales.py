@@ -1,9 +1,7 @@
 """Monthly sales totals per store and SKU, kept current as sales lines stream in.
 
-No line is ever dropped as late: the aggregation has no watermark, so a line
-that arrives weeks after its sale still updates its month.  The state holds one
-row per store, SKU and month (the size of the result itself) in the state store
-chosen by the session (RocksDB in the recommended settings).
+No line is ever dropped as late: a line that arrives weeks after its sale is one more
+addend of its month (:class:`~stockroom.streaming.sink.StreamedSums`).
 """
 
 from __future__ import annotations
@@ -14,19 +12,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stockroom.operators.cleaning import clean_table
 from stockroom.sources.extracts import read_raw_stream
-from stockroom.streaming.sink import latest_per_key, upsert_batches
+from stockroom.streaming.sink import StreamedSums
 
 KEYS = ["store_id", "sku_id", "year", "month"]
+TOTALS = "store_id int, sku_id string, year int, month int, sales_qty bigint, sales_amount decimal(20,2), lines bigint"
 
 
-def monthly_sales_updates(sales: DataFrame) -> DataFrame:
-    """Units, revenue and lines per store, SKU and month of the sale."""
-    return (sales.where(F.col("sales_date").isNotNull())
-            .groupBy("store_id", "sku_id", F.year("sales_date").alias("year"),
-                     F.month("sales_date").alias("month"))
-            .agg(F.sum("quantity").cast("bigint").alias("sales_qty"),
-                 F.sum("amount").cast("decimal(20,2)").alias("sales_amount"),
-                 F.count("*").alias("lines")))
+def monthly_sales_addends(sales: DataFrame) -> DataFrame:
+    """What each sales line adds to the totals of its store, SKU and month."""
+    return sales.where(F.col("sales_date").isNotNull()).select(
+        "store_id", "sku_id", F.year("sales_date").alias("year"), F.month("sales_date").alias("month"),
+        F.col("quantity").cast("bigint").alias("sales_qty"), F.col("amount").alias("sales_amount"),
+        F.lit(1).cast("bigint").alias("lines"))
 
 
 def run_monthly_sales(spark: SparkSession, source: str, table: str, checkpoint: str,
@@ -39,13 +36,13 @@ def run_monthly_sales(spark: SparkSession, source: str, table: str, checkpoint:
     lines = clean_table(read_raw_stream(spark, source, "sales_log", fmt, files_per_batch,
                                         stored_schema),
                         "sales_log")
-    query = (monthly_sales_updates(lines).writeStream.outputMode("update")
+    query = (monthly_sales_addends(lines).writeStream
              .option("checkpointLocation", checkpoint)
-             .foreachBatch(upsert_batches(table))
+             .foreachBatch(StreamedSums(table, TOTALS, KEYS).add)
              .trigger(availableNow=True).start())
     query.awaitTermination()
     return query
 
 
 def current_monthly_sales(spark: SparkSession, table: str) -> DataFrame:
-    return latest_per_key(spark, table, KEYS)
+    return StreamedSums(table, TOTALS, KEYS).read(spark)
