@@ -7,9 +7,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from stockroom.jobs.common import Run, conform
-from stockroom.jobs.replenishment import MID_DECEMBER, YEAR_END
+from stockroom.jobs.replenishment import MID_DECEMBER, YEAR_END, replenishment_list
 from stockroom.operators.cleaning import clean_table
-from stockroom.plans import ageing, forecast, orders, transfers
+from stockroom.plans import ageing, costing, forecast, orders, transfers
+from stockroom.session import run_dir
+from stockroom.sources.tables import export_by, read_table, write_table
 
 LAST_MONTH = dt.date(2016, 12, 1)
 
@@ -53,3 +55,20 @@ def demand_forecast(spark: SparkSession, folder: str, origin: dt.date = LAST_MON
     """Expected unit sales of each SKU in the four weeks from a day on, beside the actual ones."""
     return conform(forecast.demand_forecast(Run(spark, folder).x.sales, origin),
                    "sku_id string, forecast_units double, last_units bigint, actual_units bigint")
+
+
+def draft_purchase_orders(spark: SparkSession, folder: str, as_of: dt.date = MID_DECEMBER, out: str | None = None) -> DataFrame:
+    """Turn a day's replenishment list into orders, less what vendors already owe.
+
+    All lines are stored in ``out``/lines, and each order as text in a folder of its vendor
+    and store below ``out``/orders.  SKUs without a vendor are in no order.
+    """
+    run, out = Run(spark, folder, totals=True), out or run_dir(spark, "purchase-orders")
+    on_order = open_orders(spark, folder, as_of)
+    rows = conform(orders.draft_orders(replenishment_list(spark, run, as_of), on_order, costing.lowest_cost(run.x.price_list), as_of),
+                   "vendor_id int, store_id int, sku_id string, brand_id string, suggested_qty bigint, on_order_qty bigint, "
+                   "order_qty bigint, unit_cost decimal(10,2), amount decimal(20,2)")
+    write_table(rows, f"{out}/lines")
+    lines = read_table(spark, f"{out}/lines")
+    export_by(lines.where("vendor_id is not null"), f"{out}/orders", ["vendor_id", "store_id"], ["sku_id"])
+    return lines

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from stockroom.config import DEFAULTS, Settings
 from stockroom.jobs.common import Run, conform, store
 from stockroom.operators.relational import slice_fact
-from stockroom.plans import reports, snapshot
+from stockroom.plans import next_year, reports, snapshot
 from stockroom.session import run_dir
+from stockroom.sources.extracts import RAW_COLUMNS, extract_path
 from stockroom.sources.tables import overwrite_partitions, read_table, write_table
 
 SNAPSHOT = ("stock_date date, store_id int, sku_id string, description string, "
@@ -203,3 +204,19 @@ def store_turnover(spark: SparkSession, folder: str, settings: Settings = DEFAUL
     return conform(reports.store_turnover(run.monthly_summary()),
                    "store_id int, year int, month int, sales_qty bigint, "
                    "sales_amount decimal(28,2), avg_stock bigint, turnover double")
+
+
+def open_next_year(spark: SparkSession, folder: str, out: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
+    """The next year's opening stock, from the year-end count and, where nobody counted, from the books.
+
+    It is stored in ``out`` as an opening extract, from which the stock jobs of the next
+    year start; its column ``source`` tells ``count`` from ``book``.
+    """
+    run, out = Run(spark, folder, settings), out or run_dir(spark, "next-year")
+    first_day = settings.period_end + dt.timedelta(days=1)
+    rows = conform(next_year.next_opening(run.x.closing, run.x.opening, snapshot.stock_on(run.segments, settings.period_end), first_day),
+                   "sku_id string, store_id int, city string, brand_id string, description string, size string, on_hand int, "
+                   "price decimal(10,2), start_date date, source string")
+    path, names = extract_path(out, "opening_stock"), RAW_COLUMNS["opening_stock"]
+    write_table(rows.toDF(*names, "source"), path)
+    return read_table(spark, path).toDF(*rows.columns)

@@ -52,3 +52,19 @@ def vendor_fill_rate(ordered: DataFrame, purchases: DataFrame) -> DataFrame:
         counted("on_time").alias("on_time_units"))
     return totals.select("*", safe_ratio("delivered_units", "ordered_units").alias("fill_rate"),
                          safe_ratio("on_time_units", "ordered_units").alias("on_time_rate"))
+
+
+def draft_orders(wanted: DataFrame, open_items: DataFrame, unit_costs: DataFrame, as_of: dt.date,
+                 lost_after: int = 30) -> DataFrame:
+    """What to order of each SKU to reorder, less what is already on its way.
+
+    ``wanted`` is a replenishment list and ``open_items`` come from :func:`open_orders`.
+    Items without a date or more than ``lost_after`` days overdue are no longer expected.
+    """
+    expected = open_items.where(F.col("expected_date") >= F.lit(as_of - dt.timedelta(days=lost_after)))
+    coming = expected.groupBy("sku_id").agg(F.sum("open_qty").alias("on_order_qty"))
+    rows = wanted.join(coming, "sku_id", "left").fillna(0, ["on_order_qty"]).where("suggested_qty > on_order_qty")
+    order_qty = F.col("suggested_qty") - F.col("on_order_qty")
+    return rows.join(unit_costs, "brand_id", "left").select(
+        "vendor_id", "store_id", "sku_id", "brand_id", "suggested_qty", "on_order_qty", order_qty.alias("order_qty"),
+        "unit_cost", (order_qty * F.col("unit_cost")).alias("amount"))

@@ -52,23 +52,28 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str])
      .partitionBy(*partition_by).parquet(path))
 
 
-def export_by_store(df: DataFrame, path: str, store_col: str = "store_id",
-                    order: Sequence[str] = ("sku_id",)) -> None:
-    """Write delimited text with a header row, one folder per store.
+def export_by(df: DataFrame, path: str, folders: Sequence[str], order: Sequence[str]) -> None:
+    """Write delimited text with a header row, one folder per value of the ``folders`` columns.
 
-    Rows are range-partitioned by store and then ``order``, so each task writes
-    few store folders and a store with most of the rows is split across tasks.
+    Rows are range-partitioned by ``folders`` and then ``order``, so each task writes
+    few folders and one with most of the rows is split across tasks.
     Values containing the delimiter, quotes or line breaks are quoted and their
     quotes escaped by doubling, and spaces at the ends of a text stay.  Null is an
     empty field and an empty text a pair of quotes.
     """
-    keys = [store_col, *order]
+    keys = [*folders, *order]
     (df.repartitionByRange(*keys).sortWithinPartitions(*keys)
-     .write.mode("overwrite").partitionBy(store_col)
+     .write.mode("overwrite").partitionBy(*folders)
      .option("header", True).option("escape", '"').option("encoding", "UTF-8")
      .options(**EXACT_TEXT | {"nullValue": "", "emptyValue": '""'}).csv(path))
 
 
+def export_by_store(df: DataFrame, path: str, store_col: str = "store_id",
+                    order: Sequence[str] = ("sku_id",)) -> None:
+    """Write delimited text, one folder per store."""
+    export_by(df, path, [store_col], order)
+
+
 def read_export(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read back an export written by :func:`export_by_store`."""
     return (spark.read.schema(schema).option("header", True).option("escape", '"')
