@@ -52,6 +52,11 @@ OWN_PARTS = frozenset("header masthead".split())
 TOPICS = frozenset("search social".split())
 # These may hold more text than the article.
 DISCUSSION = frozenset("comment comments disqus respond".split())
+# Within an article a class like comment-period names a topic, unless the last word is a part of a discussion.
+COMMENT_TOPIC = re.compile(
+    r"(?<![a-z-])comments?[-_](?!(?:area|author|avatar|block|body|box|card|container|content|count|date|feed|footer|form|group|"
+    r"header|holder|inner|item|link|list|meta|node|panel|reply|replies|respond|root|row|section|stream|text|thread|threads|"
+    r"title|user|widget|wrap|wrapper)(?![a-z]))[a-z]+")
 # A class like has-sidebar or no-comments tells what an element has, not what it is.
 ABOUT = re.compile(r"(?<!\S)(?:has|with|without|no)[-_]\S*")
 
@@ -167,6 +172,7 @@ def blocks_of(page: str) -> list[Block]:
             element = opened(tag, names, stack[-1])
             own = aside_words(tag, names)
             if own and re.search(r"/(?:article|main)\b", stack[-1].path):
+                own = aside_words(tag, COMMENT_TOPIC.sub(" ", names))
                 own -= OWN_PARTS | TOPICS if tag in BLOCKS else OWN_PARTS
             if not element.aside and own:
                 element.named += (len(words),)
