@@ -1,6 +1,8 @@
 """Hand-worked daily stock and monthly summary cases."""
 
 import datetime as dt
+import random
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -95,3 +97,21 @@ def test_segments_cut_by_month_cover_the_same_days(extracts):
     full = snapshot.expand_segments(segs, D(2016, 1, 1), D(2016, 12, 31))
     cut = snapshot.expand_segments(snapshot.by_month(segs), D(2016, 1, 1), D(2016, 12, 31))
     assert cut.exceptAll(full).count() == 0 and full.exceptAll(cut).count() == 0
+
+
+def test_brand_days_equal_the_sums_of_daily_rows(spark):
+    rng, rows = random.Random(5), []
+    for i in range(30):
+        day, price = dt.date(2016, 1, 1), rng.choice([None, Decimal("1.25"), Decimal("9.99")])
+        while day <= dt.date(2016, 3, 31):
+            end = min(day + dt.timedelta(rng.randint(0, 20)), dt.date(2016, 3, 31))
+            rows.append((f"s{i}", ["a", "b", "c", None][i % 4], i % 5 or None, price, "", day, end, rng.randint(-3, 9)))
+            day = end + dt.timedelta(1)
+    segments = spark.createDataFrame(rows, "sku_id string, brand_id string, store_id int, price decimal(10,2), description string, "
+                                           "seg_start date, seg_end date, balance bigint")
+    lo, hi = dt.date(2016, 2, 3), dt.date(2016, 3, 5)
+    brands = segments.select("sku_id", "brand_id").distinct()
+    daily = snapshot.expand_segments(segments, lo, hi).join(brands, "sku_id").groupBy("stock_date", "brand_id").agg(
+        F.count_distinct("store_id"), F.sum("stock_qty"), F.sum("stock_value"))
+    found = snapshot.brand_days(segments, lo, hi).select("stock_date", "brand_id", "stores", "stock_qty", "stock_value")
+    assert sorted(map(str, map(tuple, found.collect()))) == sorted(map(str, map(tuple, daily.collect())))
