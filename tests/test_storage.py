@@ -111,3 +111,12 @@ def test_stored_snapshot_slice_prunes_months_and_pushes_filters(spark, data_dir)
     expected = full.where(F.col("stock_date").between(F.lit(start), F.lit(end))
                           & (F.col("store_id") == 1))
     assert sliced.exceptAll(expected).count() == 0 and expected.exceptAll(sliced).count() == 0
+
+
+def test_a_task_writes_a_bounded_number_of_days(spark, monkeypatch):
+    rows = [(f"{i}_X_1", i, dt.date(2016, 1, 1), dt.date(2016, 12, 31)) for i in range(40)]
+    segments = spark.createDataFrame(rows, "sku_id string, store_id int, seg_start date, seg_end date")
+    monkeypatch.setattr(stock, "TASK_ROWS", 500)
+    dealt = stock.deal_out(segments, "store_id", "sku_id")
+    assert dealt.rdd.getNumPartitions() == 30  # 40 years of 366 days
+    assert dealt.count() == 40 and stock.deal_out(segments.where("false"), "sku_id").count() == 0
