@@ -27,14 +27,14 @@ def monthly_sales_addends(sales: DataFrame) -> DataFrame:
 
 
 def run_monthly_sales(spark: SparkSession, source: str, table: str, checkpoint: str,
-                      files_per_batch: int = 1, fmt: str = "parquet",
+                      files_per_batch: int | None = None, fmt: str = "parquet",
                       stored_schema=None) -> StreamingQuery:
     """Process every sales file that has landed in ``source`` and stop.
 
     Rerunning with the same ``checkpoint`` resumes after the last committed batch.
     """
     lines = clean_table(read_raw_stream(spark, source, "sales_log", fmt, files_per_batch,
-                                        stored_schema),
+                                        stored_schema=stored_schema),
                         "sales_log")
     query = (monthly_sales_addends(lines).writeStream
              .option("checkpointLocation", checkpoint)

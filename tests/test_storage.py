@@ -120,3 +120,12 @@ def test_a_task_writes_a_bounded_number_of_days(spark, monkeypatch):
     dealt = stock.deal_out(segments, "store_id", "sku_id")
     assert dealt.rdd.getNumPartitions() == 30  # 40 years of 366 days
     assert dealt.count() == 40 and stock.deal_out(segments.where("false"), "sku_id").count() == 0
+
+
+def test_many_small_files_make_one_batch(spark, data_dir):
+    base = tempfile.mkdtemp(prefix="stream-")
+    sales = spark.read.parquet(f"{data_dir}/sf0.001/sales_log.parquet")
+    sales.repartition(6).write.parquet(f"{base}/landing")
+    run_monthly_sales(spark, f"{base}/landing", f"{base}/table", f"{base}/ckpt")
+    assert {f.split("/batch=")[1].split("/")[0] for f in spark.read.option("recursiveFileLookup", True).parquet(f"{base}/table").inputFiles()} == {"0"}
+    assert current_monthly_sales(spark, f"{base}/table").agg(F.sum("lines")).first()[0] == sales.count()
