@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stockroom.jobs import incremental, loading, stock
-from stockroom.sources.tables import export_by_store, read_export
+from stockroom.sources.extracts import RAW_COLUMNS, read_raw
+from stockroom.sources.tables import EXACT_TEXT, export_by_store, read_export
 from stockroom.streaming.monthly_sales import current_monthly_sales, run_monthly_sales
 
 
@@ -122,6 +123,28 @@ def test_a_task_writes_a_bounded_number_of_days(spark, monkeypatch):
     assert dealt.count() == 40 and stock.deal_out(segments.where("false"), "sku_id").count() == 0
 
 
+def test_csv_files_are_split_unless_a_value_has_a_line_break(spark):
+    # Made-up price lists with quotes, commas and line breaks.
+    names, base = RAW_COLUMNS["price_list"], tempfile.mkdtemp(prefix="csv-")
+    def write(n, text):
+        rows = spark.range(n, numPartitions=1).select(*(F.lit(text).alias(c) if c == "description" else F.col("id").cast("string").alias(c) for c in names))
+        (rows.write.mode("append").option("header", True).option("quoteAll", True).option("escape", '"').options(**EXACT_TEXT)
+         .csv(f"{base}/price_list.csv"))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 50_000)
+    try:
+        write(5000, 'Gin, "dry"')
+        found = read_raw(spark, base, "price_list", "csv")
+        assert found.rdd.getNumPartitions() > 4
+        assert (found.count(), found.where(F.col("description") == 'Gin, "dry"').select("brand").distinct().count()) == (5000, 5000)
+        write(7, "two\nlines")
+        found = read_raw(spark, base, "price_list", "csv")
+        assert found.rdd.getNumPartitions() > 4
+        assert {r[0]: r[1] for r in found.groupBy("description").count().collect()} == {'Gin, "dry"': 5000, "two\nlines": 7}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_many_small_files_make_one_batch(spark, data_dir):
     base = tempfile.mkdtemp(prefix="stream-")
     sales = spark.read.parquet(f"{data_dir}/sf0.001/sales_log.parquet")
