@@ -35,7 +35,8 @@ def repair_stored_keys(spark: SparkSession, path: str, work: str, partition_by:
         write_table(repair_keys(rows.withColumn("_key_before", F.col(key)), [key]), staged)
         write_table(spark.range(1), complete)
     repaired = read_table(spark, staged)
-    overwrite_partitions(repaired.drop("_key_before"), path, partition_by)
+    # In ranges, a task sorts few rows and writes to few partitions.
+    overwrite_partitions(repaired.drop("_key_before").repartitionByRange(*partition_by, key), path, partition_by)
     before = repaired.groupBy(*partition_by).agg(
         F.count_if(F.col("_key_before").contains('"')).alias("repaired_lines"),
         F.countDistinct("_key_before").alias("keys_before"))
