@@ -10,6 +10,7 @@ from stockroom.jobs import incremental, loading, stock
 from stockroom.sources.extracts import RAW_COLUMNS, read_raw
 from stockroom.sources.tables import EXACT_TEXT, export_by_store, read_export
 from stockroom.streaming.monthly_sales import current_monthly_sales, run_monthly_sales
+from tests.conftest import raw_frame
 
 
 def test_refresh_months_twice_leaves_one_row_per_sku_day(spark, data_dir):
@@ -145,10 +146,13 @@ def test_csv_files_are_split_unless_a_value_has_a_line_break(spark):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
-def test_many_small_files_make_one_batch(spark, data_dir):
+def test_many_small_files_make_one_batch(spark):
     base = tempfile.mkdtemp(prefix="stream-")
-    sales = spark.read.parquet(f"{data_dir}/sf0.001/sales_log.parquet")
+    sales = raw_frame(spark, "sales_log", [
+        {"inventory_id": f"1_X_{i % 3}", "store": 1, "brand": i % 3, "sales_quantity": 2, "sales_dollars": "4.00", "sales_price": "2.00",
+         "sales_date": "2016-05-01", "loaded_at": "2016-05-02 00:00:00"} for i in range(60)])
     sales.repartition(6).write.parquet(f"{base}/landing")
     run_monthly_sales(spark, f"{base}/landing", f"{base}/table", f"{base}/ckpt")
-    assert {f.split("/batch=")[1].split("/")[0] for f in spark.read.option("recursiveFileLookup", True).parquet(f"{base}/table").inputFiles()} == {"0"}
-    assert current_monthly_sales(spark, f"{base}/table").agg(F.sum("lines")).first()[0] == sales.count()
+    files = spark.read.option("recursiveFileLookup", True).parquet(f"{base}/table").inputFiles()
+    assert {f.split("/batch=")[1].split("/")[0] for f in files} == {"0"}
+    assert sorted(r.lines for r in current_monthly_sales(spark, f"{base}/table").collect()) == [20, 20, 20]
