@@ -72,6 +72,17 @@ def test_hot_sku_snapshot_matches_a_daily_recount(spark):
     assert got == recount(skus, sales, receipts)
 
 
+def test_line_totals_and_skus_meet_in_one_shuffle(spark):
+    _, _, _, opening, sales_df, receipts_df = make_extracts(spark)
+    summed = [df.withColumn("lines", F.lit(1)) for df in (receipts_df, sales_df)]  # totals say how many lines they stand for
+    segments = snapshot.segments_from(opening, *summed)
+    plan = segments._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and plan.count("Exchange hashpartitioning") == 2  # one of them sums opening stock
+    lines = snapshot.segments_from(opening, receipts_df, sales_df)
+    days = [snapshot.expand_segments(s, dt.date(2016, 1, 1), dt.date(2016, 12, 31)) for s in (segments, lines)]
+    assert days[0].exceptAll(days[1]).isEmpty() and days[1].exceptAll(days[0]).isEmpty()
+
+
 def test_lines_are_combined_before_the_shuffle(spark):
     _, _, _, _, sales_df, receipts_df = make_extracts(spark)
     net = snapshot.daily_net(snapshot.movements(receipts_df, sales_df), END)

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import tempfile
+from pathlib import Path
 
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -124,6 +125,16 @@ def test_a_task_writes_a_bounded_number_of_days(spark, monkeypatch):
     assert dealt.count() == 40 and stock.deal_out(segments.where("false"), "sku_id").count() == 0
 
 
+def test_days_that_repeat_take_little_space(spark):
+    skus = spark.range(30_000).selectExpr(
+        "concat('1_TOWN_', id) as sku_id", "1 as store_id", "cast(2.50 as decimal(10,2)) as price", "concat('brand ', id) as description",
+        "date'2016-01-01' as seg_start", "date'2016-12-31' as seg_end", "id * 7919 % 500 as balance")
+    path = tempfile.mkdtemp(prefix="snapshot-") + "/t"
+    stock.write_snapshot(skus, path, [1])
+    size = sum(f.stat().st_size for f in Path(path).rglob("*.parquet"))
+    assert spark.read.parquet(path).count() == 31 * 30_000 and size < 31 * 30_000
+
+
 def test_csv_files_are_split_unless_a_value_has_a_line_break(spark):
     # Made-up price lists with quotes, commas and line breaks.
     names, base = RAW_COLUMNS["price_list"], tempfile.mkdtemp(prefix="csv-")
