@@ -14,6 +14,7 @@ from stockroom.session import run_dir
 from stockroom.sources.tables import export_by, read_table, write_table
 
 LAST_MONTH = dt.date(2016, 12, 1)
+ORDERS_PER_TASK = 100  # each is a file of its own, which takes far longer to create than to fill
 
 
 def order_lines(run: Run) -> DataFrame:
@@ -70,5 +71,7 @@ def draft_purchase_orders(spark: SparkSession, folder: str, as_of: dt.date = MID
                    "order_qty bigint, unit_cost decimal(10,2), amount decimal(20,2)")
     write_table(rows, f"{out}/lines")
     lines = read_table(spark, f"{out}/lines")
-    export_by(lines.where("vendor_id is not null"), f"{out}/orders", ["vendor_id", "store_id"], ["sku_id"])
+    in_orders, order = lines.where("vendor_id is not null"), ["vendor_id", "store_id"]
+    tasks = -(-in_orders.select(*order).distinct().count() // ORDERS_PER_TASK)
+    export_by(in_orders, f"{out}/orders", order, ["sku_id"], max(1, tasks))
     return lines

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from stockroom.jobs import incremental, loading, stock
 from stockroom.sources.extracts import RAW_COLUMNS, read_raw
-from stockroom.sources.tables import EXACT_TEXT, export_by_store, read_export
+from stockroom.sources.tables import EXACT_TEXT, export_by, export_by_store, read_export
 from stockroom.streaming.monthly_sales import current_monthly_sales, run_monthly_sales
 from tests.conftest import raw_frame
 
@@ -135,6 +135,13 @@ def test_days_that_repeat_take_little_space(spark):
     assert spark.read.parquet(path).count() == 31 * 30_000 and size < 31 * 30_000
 
 
+def test_many_small_folders_are_written_by_several_tasks(spark):
+    path = tempfile.mkdtemp(prefix="export-") + "/t"
+    export_by(spark.range(40).selectExpr("id % 20 as vendor", "id"), path, ["vendor"], ["id"], tasks=4)
+    files = [f.name for f in Path(path).rglob("*.csv")]
+    assert len({name.split("-")[1] for name in files}) == 4 and len(files) < 26
+
+
 def test_csv_files_are_split_unless_a_value_has_a_line_break(spark):
     # Made-up price lists with quotes, commas and line breaks.
     names, base = RAW_COLUMNS["price_list"], tempfile.mkdtemp(prefix="csv-")
